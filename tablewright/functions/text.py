@@ -17,7 +17,10 @@ WHITESPACE = r"[ \t\n\x0B\f\r]"
 # letter, a digit nor a space.
 PUNCT = r"\p{Punct}"
 
-_EMPTY_ARRAY = F.array().cast("array<string>")
+
+
+def empty_text_array() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +41,7 @@ def split_like_java(text: Column | str, runs: bool = True) -> Column:
     pattern = WHITESPACE + ("+" if runs else "")
     return (
         F.when(text == "", F.array(F.lit("")))
-        .when(body == "", _EMPTY_ARRAY)
+        .when(body == "", empty_text_array())
         .otherwise(F.split(body, pattern, -1))
     )
 
@@ -62,7 +65,7 @@ def text_lines(text: Column | str) -> Column:
     """
     text = _col(text)
     body = F.regexp_replace(text, r"(\r\n|\r|\n)\z", "")
-    return F.when(text == "", _EMPTY_ARRAY).otherwise(F.split(body, r"\r\n|\r|\n", -1))
+    return F.when(text == "", empty_text_array()).otherwise(F.split(body, r"\r\n|\r|\n", -1))
 
 
 def delimited_field(line: Column | str, index: int, sep: str = "\t") -> Column:

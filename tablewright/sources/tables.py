@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -18,3 +19,37 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     """
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def land_split(rows: DataFrame, is_good: Column, good_cols: list[str], bad_cols: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``rows`` once, split into a clean table and a quarantine table.
+
+    One pass over the input writes both tables as the two values of a
+    ``kind`` partition column under ``folder`` (``kind=good`` and
+    ``kind=quarantine``).  Returns the two landed tables as read back, the
+    good one with ``good_cols`` and the quarantine with ``bad_cols``.  The
+    folder must be new; nothing in it is replaced.
+    """
+    columns = list(dict.fromkeys(good_cols + bad_cols))
+    tagged = rows.select(*columns, F.when(is_good, F.lit("good")).otherwise(F.lit("quarantine")).alias("kind"))
+    tagged.write.mode("errorifexists").partitionBy("kind").parquet(folder)
+    landed = rows.sparkSession.read.schema(tagged.schema).parquet(folder)
+    good = landed.where(F.col("kind") == "good").select(*good_cols)
+    bad = landed.where(F.col("kind") == "quarantine").select(*bad_cols)
+    return good, bad
+
+
+def replace_table(df: DataFrame, location: str, table: str | None = None) -> DataFrame:
+    """Write ``df`` to the new folder ``location`` and return the stored rows.
+
+    With ``table``, the catalog table of that name is re-pointed at the new
+    folder (an external table: dropping the old definition keeps its files),
+    so a rebuild replaces what readers of the name see in one step.
+    """
+    spark = df.sparkSession
+    df.write.mode("errorifexists").parquet(location)
+    if table is None:
+        return spark.read.parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=location, source="parquet")
+    return spark.table(table)
