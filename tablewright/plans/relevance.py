@@ -138,3 +138,104 @@ def tfidf_index_write(spark: SparkSession, root: str) -> DataFrame:
 
     location = f"{shared_root(spark)}/tfidf_index/build-{uuid.uuid4().hex[:12]}"
     return build_index(read_table(spark, root, "text_files"), location, "tfidf_index")
+
+
+# DuckDB statements of the results above, used by the test suite.  RE2's
+# [[:punct:]] is the same ASCII class as Java's \p{Punct}.
+_CORPUS_CTE = r"""
+WITH docs AS (
+  SELECT path, content FROM text_files WHERE starts_with(path, 'datafiles/')
+), lowered AS (
+  SELECT path, lower(content) AS c, regexp_replace(lower(content), '[ \t\n\v\f\r]+$', '') AS body FROM docs
+), arrs AS (
+  SELECT path, CASE WHEN c = '' THEN [''] WHEN body = '' THEN []::VARCHAR[]
+                    ELSE string_split_regex(body, '[ \t\n\v\f\r]+') END AS arr
+  FROM lowered
+), tokens AS (
+  SELECT path, CAST(unnest(range(len(arr))) AS INTEGER) AS position, unnest(arr) AS tok FROM arrs
+), terms AS (
+  SELECT path, position, regexp_replace(regexp_replace(tok, '[[:punct:]]$', ''), '^[[:punct:]]', '') AS term FROM tokens
+), stop_lines AS (
+  SELECT unnest(string_split_regex(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS line
+  FROM text_files WHERE path = 'stopwords.txt' AND content <> ''
+), stop AS (
+  SELECT DISTINCT regexp_replace(line, '^[\x01-\x20]+|[\x01-\x20]+$', '', 'g') AS term FROM stop_lines
+), q_files AS (
+  SELECT path AS query_path, content FROM text_files WHERE (path = 'query.txt' OR starts_with(path, 'queries/')) AND content <> ''
+), q_lines AS (
+  SELECT query_path, unnest(string_split_regex(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS line FROM q_files
+), q_pieces AS (
+  SELECT query_path, unnest(CASE WHEN regexp_replace(line, '[ \t\n\v\f\r]+$', '') = '' THEN []::VARCHAR[]
+                             ELSE string_split_regex(regexp_replace(line, '[ \t\n\v\f\r]+$', ''), '[ \t\n\v\f\r]') END) AS piece
+  FROM q_lines
+), all_queries AS (
+  SELECT DISTINCT query_path, lower(regexp_replace(piece, '^[\x01-\x20]+|[\x01-\x20]+$', '', 'g')) AS term FROM q_pieces
+), query AS (
+  SELECT term FROM all_queries WHERE query_path = 'query.txt'
+), kept AS (
+  SELECT * FROM terms WHERE term NOT IN (SELECT term FROM stop)
+), tf AS (
+  SELECT path, term, count(*) AS tf FROM kept GROUP BY path, term
+), df AS (
+  SELECT term, count(*) AS df FROM tf GROUP BY term
+), w AS (
+  SELECT tf.path, tf.term, (1 + ln(tf.tf)) * ln((SELECT count(*) FROM docs) / df.df) AS weight,
+         ln((SELECT count(*) FROM docs) / df.df) AS idf
+  FROM tf JOIN df ON tf.term = df.term
+), nw AS (
+  SELECT path, term, idf, CASE WHEN norm > 0 THEN weight / norm ELSE 0 END AS weight, weight AS raw, norm
+  FROM (SELECT *, sqrt(sum(weight * weight) OVER (PARTITION BY path)) AS norm FROM w)
+), scored AS (
+  SELECT d.path,
+         coalesce(sum(CASE WHEN w.term IN (SELECT term FROM query) THEN w.weight * w.weight END), 0) AS num,
+         coalesce(sum(w.weight * w.weight), 0) AS den,
+         coalesce(sum(CASE WHEN w.term IN (SELECT term FROM query) THEN w.weight * w.idf END), 0) AS wq,
+         coalesce(sum(CASE WHEN w.term IN (SELECT term FROM query) THEN w.idf * w.idf END), 0) AS qq
+  FROM docs d LEFT JOIN w ON d.path = w.path GROUP BY d.path
+)
+"""
+
+CORPUS_TOKENS_SQL = _CORPUS_CTE + "SELECT path, position, term FROM terms"
+CORPUS_TOKENS_WITHOUT_STOP_WORDS_SQL = _CORPUS_CTE + "SELECT path, position, term FROM kept"
+QUERY_TERMS_SQL = _CORPUS_CTE + "SELECT term FROM query"
+TERM_FREQUENCY_SQL = _CORPUS_CTE + "SELECT path, term, tf FROM tf"
+DOCUMENT_FREQUENCY_SQL = _CORPUS_CTE + "SELECT term, df FROM df"
+CORPUS_VOCABULARY_STATS_SQL = _CORPUS_CTE + "SELECT term, count(*) AS df, CAST(sum(tf) AS BIGINT) AS total_tf FROM tf GROUP BY term"
+TFIDF_WEIGHTS_SQL = _CORPUS_CTE + "SELECT path, term, weight FROM w"
+TFIDF_NORMALIZED_SQL = _CORPUS_CTE + "SELECT path, term, weight FROM nw"
+DOCUMENT_RELEVANCE_RANKING_SQL = _CORPUS_CTE + """
+SELECT path, round(CASE WHEN num > 0 AND den > 0 THEN sqrt(num / den) ELSE 0 END, 12) AS score
+FROM scored ORDER BY score DESC, path
+"""
+DOCUMENT_RELEVANCE_IDF_SQL = _CORPUS_CTE + """
+SELECT path, round(CASE WHEN wq <> 0 AND den > 0 AND qq > 0 THEN wq / (sqrt(den) * sqrt(qq)) ELSE 0 END, 12) AS score
+FROM scored ORDER BY score DESC, path
+"""
+TOP_RELEVANT_DOCUMENTS_SQL = _CORPUS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY score DESC, path) AS INTEGER) AS rank, path, score
+FROM (SELECT path, round(CASE WHEN num > 0 AND den > 0 THEN sqrt(num / den) ELSE 0 END, 12) AS score FROM scored)
+ORDER BY rank LIMIT 10
+"""
+DOCUMENT_PAIR_COSINE_SQL = _CORPUS_CTE + """
+, ref AS (SELECT term, weight FROM w WHERE path = 'datafiles/000/doc-000000.txt')
+, per_doc AS (
+  SELECT d.path, coalesce(sum(w.weight * r.weight), 0) AS dot, sqrt(coalesce(sum(w.weight * w.weight), 0)) AS norm_x
+  FROM docs d LEFT JOIN w ON d.path = w.path LEFT JOIN ref r ON w.term = r.term GROUP BY d.path
+)
+SELECT path, dot, norm_x, coalesce((SELECT sqrt(sum(weight * weight)) FROM ref), 0) AS norm_y,
+       CASE WHEN norm_x = 0 OR coalesce((SELECT sqrt(sum(weight * weight)) FROM ref), 0) = 0 THEN 0
+            ELSE dot / (norm_x * (SELECT sqrt(sum(weight * weight)) FROM ref)) END AS cosine
+FROM per_doc
+"""
+BATCH_QUERY_TOP_DOCUMENTS_SQL = _CORPUS_CTE + """
+, per_query AS (
+  SELECT q.query_path, w.path,
+         round(sqrt(sum(w.weight * w.weight)), 12) AS score
+  FROM all_queries q JOIN nw w ON q.term = w.term
+  WHERE starts_with(q.query_path, 'queries/') AND w.norm > 0
+  GROUP BY q.query_path, w.path
+)
+SELECT query_path, CAST(rank AS INTEGER) AS rank, path, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_path ORDER BY score DESC, path) AS rank FROM per_query WHERE score > 0
+) WHERE rank <= 10
+"""
