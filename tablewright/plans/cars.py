@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tablewright.operators.ranking import first_rows, last_rows
 from tablewright.sources.json_lines import infer_schema, parse_records, read_records, read_records_failfast
-from tablewright.sources.tables import land_split, read_table
+from tablewright.sources.tables import land_split, read_table, spread
 from tablewright.workspace import fresh_dir
 
 # The declared car schema, fields in name order.
@@ -45,7 +45,7 @@ POSITION = ["path", "line_no"]
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "car_json")
+    return spread(read_table(spark, root, "car_json"))
 
 
 def load_cars(lines: DataFrame) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.nearest import assign_nearest
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, spread
 
 
 def _split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     geo = read_table(spark, root, "geo_points")
-    points = geo.where(F.col("kind") == "point").select("id", "lat", "long")
+    points = spread(geo.where(F.col("kind") == "point").select("id", "lat", "long"))
     sites = geo.where(F.col("kind") == "site").select(F.col("id").alias("site_id"), "lat", "long")
     return points, sites
 

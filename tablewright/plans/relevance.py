@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import tfidf
 from tablewright.operators.ranking import top_k, top_k_per_group
-from tablewright.sources.tables import read_table, replace_table
+from tablewright.sources.tables import read_table, replace_table, spread
 from tablewright.workspace import shared_root
 
 CORPUS_PREFIX = "datafiles/"
@@ -28,7 +28,7 @@ class Corpus:
 
     def __init__(self, files: DataFrame):
         self.files = files
-        self.docs = files.where(F.col("path").startswith(CORPUS_PREFIX)).select("path", "content")
+        self.docs = spread(files.where(F.col("path").startswith(CORPUS_PREFIX)).select("path", "content"))
         self.stop_words = tfidf.word_list(files.where(F.col("path") == STOP_WORDS_PATH))
         self.query = tfidf.query_terms_of(files.where(F.col("path") == QUERY_PATH))
 
