@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tablewright.operators.ranking import first_rows, last_rows
+from tablewright.sources.jdbc import read_table_back, write_new_table
 from tablewright.sources.json_lines import infer_schema, parse_records, read_records, read_records_failfast
 from tablewright.sources.tables import land_split, read_table, spread
 from tablewright.workspace import fresh_dir
@@ -159,3 +160,12 @@ def cars_union_more(spark: SparkSession, root: str) -> DataFrame:
     main = load_cars(lines.where(F.col("path").startswith("cars/"))).select(F.lit("cars").alias("source"), *CAR_COLUMNS)
     extra = load_cars(lines.where(F.col("path").startswith("more_cars/"))).select(F.lit("more_cars").alias("source"), *CAR_COLUMNS)
     return main.union(extra)
+
+
+def cars_jdbc_export(spark: SparkSession, root: str, conn: dict, table: str) -> DataFrame:
+    """Create ``table`` over JDBC and fill it with the parsed cars; return the table read back.
+
+    Fails before writing anything if the table already exists.
+    """
+    write_new_table(load_cars(_lines(spark, root)), conn, table)
+    return read_table_back(spark, conn, table)

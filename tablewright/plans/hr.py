@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import exists_join
 from tablewright.operators.ranking import top_k
+from tablewright.sources.jdbc import extract_tables
 from tablewright.sources.tables import read_table
 
 # End date that marks a current salary or title period.
@@ -151,3 +152,16 @@ FROM titles t JOIN salaries s ON t.emp_no = s.emp_no
 WHERE t.to_date = DATE '9999-01-01' AND s.to_date = DATE '9999-01-01'
 GROUP BY t.title
 """
+
+
+HR_TABLES = ["employees", "salaries", "titles", "dept_manager"]
+
+
+def hr_jdbc_extract(spark: SparkSession, conn: dict, lake_root: str, partitions: int = 16) -> DataFrame:
+    """Copy the four HR tables out of the HR database into ``lake_root``.
+
+    Each table is read in ``partitions`` parallel ranges of ``emp_no`` and
+    lands once, columns and types unchanged; returns ``(table_name, n_rows)``.
+    ``conn`` comes from :func:`tablewright.sources.jdbc.connection`.
+    """
+    return extract_tables(spark, conn, HR_TABLES, "emp_no", partitions, lake_root)

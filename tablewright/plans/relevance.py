@@ -8,6 +8,8 @@ operators are in :mod:`tablewright.operators.tfidf`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,8 +136,6 @@ def build_index(files: DataFrame, location: str, table: str | None = None) -> Da
 
 
 def tfidf_index_write(spark: SparkSession, root: str) -> DataFrame:
-    import uuid
-
     location = f"{shared_root(spark)}/tfidf_index/build-{uuid.uuid4().hex[:12]}"
     return build_index(read_table(spark, root, "text_files"), location, "tfidf_index")
 
