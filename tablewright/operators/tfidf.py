@@ -68,7 +68,11 @@ def term_frequency(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("path", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 def document_frequency(tf: DataFrame) -> DataFrame:
-    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    """Documents per term.  Counting rows with ``tf > 0`` (every row) keeps ``tf``
+    in use, so column pruning leaves this branch's copy of the term-frequency
+    aggregate identical to the one it is joined back to, and Spark reuses that
+    shuffle instead of tokenizing the corpus a second time."""
+    return tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
 
 def corpus_size(docs: DataFrame) -> Column:
     """Number of documents, as a scalar subquery evaluated once per query."""
