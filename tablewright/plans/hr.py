@@ -83,15 +83,18 @@ def top_paid_employee_titles(spark: SparkSession, root: str, k: int = 10) -> Dat
     """Titles ever held by the ``k`` best-paid employees, with each title's latest end date.
 
     The top-k runs as a per-task top-k plus a final merge of at most
-    ``k * tasks`` rows; its ``k`` rows are then broadcast (a size bound by
-    construction) to the per-(employee, title) aggregate.
+    ``k * tasks`` rows.  Its ``k`` rows (a size bound by construction) are
+    broadcast to the titles before they are aggregated, so only the
+    winners' titles are grouped and shuffled.
     """
     peak = peak_salary(read_table(spark, root, "employees"), read_table(spark, root, "salaries"))
     best = top_k(peak, k, [F.desc("maxSalary"), F.asc("emp_no")], rank_col=None)
     best = best.select("emp_no", "first_name", "last_name", "maxSalary")
-    latest = title_latest_date(read_table(spark, root, "titles"))
-    joined = latest.join(F.broadcast(best), "emp_no", "inner")
-    return joined.select("emp_no", "first_name", "last_name", "maxSalary", "title", "latest_to_date")
+    titles = read_table(spark, root, "titles").join(F.broadcast(best), "emp_no", "inner")
+    latest = titles.groupBy("emp_no", "first_name", "last_name", "maxSalary", "title").agg(
+        F.max("to_date").alias("latest_to_date")
+    )
+    return latest.select("emp_no", "first_name", "last_name", "maxSalary", "title", "latest_to_date")
 
 
 TOP_PAID_EMPLOYEE_TITLES_SQL = """
@@ -110,13 +113,19 @@ FROM best b JOIN latest l ON b.emp_no = l.emp_no
 
 
 def managers_peak_salary(spark: SparkSession, root: str) -> DataFrame:
-    """Every employee who ever managed a department, with their peak salary."""
+    """Every employee who ever managed a department, with their peak salary.
+
+    Managers are a small share of employees, so the salary facts are first
+    reduced to managers with a semi join on the manager key set, and only
+    those are aggregated and joined.
+    """
     managed = (
         read_table(spark, root, "dept_manager")
         .groupBy("emp_no")
         .agg(F.count_distinct("dept_no").alias("n_departments"))
     )
-    peak = peak_salary(read_table(spark, root, "employees"), read_table(spark, root, "salaries"))
+    salaries = read_table(spark, root, "salaries").join(managed.select("emp_no"), "emp_no", "left_semi")
+    peak = peak_salary(read_table(spark, root, "employees"), salaries)
     return peak.join(managed, "emp_no", "inner").select("emp_no", "first_name", "last_name", "maxSalary", "n_departments")
 
 
