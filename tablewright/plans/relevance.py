@@ -26,10 +26,15 @@ DEFAULT_REFERENCE = "datafiles/000/doc-000000.txt"
 
 
 class Corpus:
-    """The corpus, stop words and query of one ``text_files`` table, with the derived tables."""
+    """The corpus, stop words and query of one ``text_files`` table, with the derived tables.
 
-    def __init__(self, files: DataFrame):
+    ``n_docs`` fixes the corpus size used in ``ln(N / df)``; by default it is
+    the number of corpus documents.
+    """
+
+    def __init__(self, files: DataFrame, n_docs: int | None = None):
         self.files = files
+        self.n_docs = n_docs
         self.docs = spread(files.where(F.col("path").startswith(CORPUS_PREFIX)).select("path", "content"))
         self.stop_words = tfidf.word_list(files.where(F.col("path") == STOP_WORDS_PATH))
         self.query = tfidf.query_terms_of(files.where(F.col("path") == QUERY_PATH))
@@ -44,7 +49,8 @@ class Corpus:
         return tfidf.term_frequency(self.kept_tokens())
 
     def weights(self) -> DataFrame:
-        return tfidf.tfidf_weights(self.tf(), tfidf.corpus_size(self.docs))
+        n = self.n_docs if self.n_docs is not None else tfidf.corpus_size(self.docs)
+        return tfidf.tfidf_weights(self.tf(), n)
 
     def normalized(self) -> DataFrame:
         return tfidf.normalize(self.weights())
