@@ -8,9 +8,10 @@ around ``c``, and any site outside that block is at least one cell width
 distance is below ``s``.  Points that are not settled this way (no candidate,
 or best distance >= ``s``) are tried again with cells four times wider, until
 every point is settled.  The first cell width is set from the site count and
-extent so that a cell holds a fraction of a site on average; dense clusters
-therefore settle at the first level with few candidates each, and only
-sparse outskirts climb to wider cells.
+extent so that a cell holds a fraction of a site on average, then halved
+until the densest cell holds at most ``DENSE_CELL`` distinct site positions;
+dense clusters therefore settle at the first level with few candidates
+each, and only sparse outskirts climb to wider cells.
 
 Every level is an equi-join on the cell key (hot cells are split by AQE's
 skew handling) followed by a per-point aggregate with map-side combine.  The
@@ -33,6 +34,10 @@ from tablewright.workspace import ensure_checkpoint_dir
 GROWTH = 4.0
 # Upper bound on levels; only non-finite coordinates can get this far.
 MAX_LEVELS = 64
+# Most distinct site positions wanted in one cell of the first level, and the
+# most halvings of the first width tried to get there.
+DENSE_CELL = 64
+MAX_REFINE = 12
 
 
 def planar_distance(lat1, long1, lat2, long2):
@@ -57,6 +62,22 @@ def _start_width(sites: DataFrame) -> float | None:
     return math.sqrt(area / row["n"]) / 2.0
 
 
+def _refined_width(sites: DataFrame, width: float) -> float:
+    """Halve the first width until no cell holds more than ``DENSE_CELL`` sites.
+
+    One aggregate over the sites counts, for every candidate width, the sites
+    of its densest cell.  A hot spot holding a large share of the sites then
+    gets cells small enough that points inside it meet few candidates, while
+    spread-out data keeps the first width.
+    """
+    halvings = F.explode(F.array(*[F.lit(k) for k in range(MAX_REFINE + 1)])).alias("k")
+    scaled = sites.select(halvings, "lat", "long").withColumn("w", F.lit(width) / F.pow(F.lit(2.0), F.col("k")))
+    cells = scaled.groupBy("k", F.floor(F.col("lat") / F.col("w")), F.floor(F.col("long") / F.col("w"))).count()
+    densest = {r["k"]: r["m"] for r in cells.groupBy("k").agg(F.max("count").alias("m")).collect()}
+    k = next((k for k in range(MAX_REFINE + 1) if densest.get(k, 0) <= DENSE_CELL), MAX_REFINE)
+    return width / (2.0 ** k)
+
+
 def _site_copies(sites: DataFrame, width: float) -> DataFrame:
     """Every site once in its own cell and once in each of the eight around it."""
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
@@ -88,7 +109,14 @@ def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
     null coordinate are ignored.
     """
     spark = points.sparkSession
-    sites = sites.where(F.col("lat").isNotNull() & F.col("long").isNotNull()).select("site_id", "lat", "long")
+    # Sites at one position are equally near to every point, so only the
+    # smallest id among them can win; keep that one.
+    sites = (
+        sites.where(F.col("lat").isNotNull() & F.col("long").isNotNull())
+        .groupBy("lat", "long")
+        .agg(F.min("site_id").alias("site_id"))
+        .select("site_id", "lat", "long")
+    )
     points = points.select("id", "lat", "long")
     placed = F.col("lat").isNotNull() & F.col("long").isNotNull()
     unplaced = points.where(~placed).select("id", "lat", "long", F.lit(None).cast("string").alias("site_id"),
@@ -97,6 +125,7 @@ def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
     if width is None:
         return points.select("id", "lat", "long", F.lit(None).cast("string").alias("site_id"),
                              F.lit(None).cast("double").alias("distance"))
+    width = _refined_width(sites, width)
     ensure_checkpoint_dir(spark)
     pending = points.where(placed).groupBy("id", "lat", "long").agg(F.count(F.lit(1)).alias("mult"))
     settled_parts = []

@@ -68,3 +68,14 @@ def test_catchments_cover_every_site(spark):
                                   "site_id string, lat double, long double")
     rows = {r.site_id: (r.n_points, r.avg_distance) for r in geo.catchments(assign_nearest(points, sites), sites).collect()}
     assert rows["c"] == (0, None) and rows["a"][0] == 2 and rows["b"][0] == 1
+
+
+def test_hot_spot_of_identical_and_packed_sites(spark):
+    rng = random.Random(3)
+    # A third of the sites share one position, more are packed around it.
+    sites = [(f"h{i:03d}", 10.0, 10.0) for i in range(100)]
+    sites += [(f"k{i:03d}", 10.0 + rng.uniform(-1e-4, 1e-4), 10.0 + rng.uniform(-1e-4, 1e-4)) for i in range(100)]
+    sites += [(f"s{i:03d}", rng.uniform(0, 100), rng.uniform(0, 100)) for i in range(100)]
+    points = [(f"p{i}", 10.0 + rng.gauss(0, 1e-3), 10.0 + rng.gauss(0, 1e-3)) for i in range(300)]
+    points += [(f"q{i}", rng.uniform(0, 100), rng.uniform(0, 100)) for i in range(300)]
+    assert run(spark, points, sites) == brute(points, sites)
