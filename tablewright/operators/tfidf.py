@@ -60,9 +60,10 @@ def query_terms_of(files: DataFrame, key: str | None = None, text: str = "conten
     return pieces.select(*keep, F.lower(jvm_trim("piece")).alias("term")).distinct()
 
 def remove_words(tokens: DataFrame, words: DataFrame) -> DataFrame:
-    """Tokens whose term is not exactly one of ``words``; the word list is small and
-    AQE broadcasts it once its size is measured."""
-    return tokens.join(words.select("term").distinct(), "term", "left_anti").select("path", "position", "term")
+    """Tokens whose term is not exactly one of ``words`` (repeats in ``words`` do not
+    matter to an anti join); the word list is small and AQE broadcasts it once
+    its size is measured."""
+    return tokens.join(words.select("term"), "term", "left_anti").select("path", "position", "term")
 
 def term_frequency(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("path", "term").agg(F.count(F.lit(1)).alias("tf"))
@@ -97,7 +98,7 @@ def _rounded(score: Column) -> Column:
     return F.round(score, SCORE_DIGITS)
 
 def relevance(normalized: DataFrame, query: DataFrame, docs: DataFrame, idf_query: bool = False) -> DataFrame:
-    """``(path, score)`` for every document in ``docs``.
+    """``(path, score)`` for every document in ``docs``; ``query`` holds distinct terms.
 
     With ``M`` the document's terms that are query terms, the score is
     ``sqrt(sum_M w^2 / sum_d w^2)``, which equals ``sqrt(sum_M nweight^2)``.
@@ -106,7 +107,7 @@ def relevance(normalized: DataFrame, query: DataFrame, docs: DataFrame, idf_quer
     or without terms score 0.  Documents are added as zero rows to the one
     aggregation by path, so no join back to the document list is needed.
     """
-    matched = normalized.join(query.select("term").distinct(), "term").select("path", "nweight", "idf")
+    matched = normalized.join(query.select("term"), "term").select("path", "nweight", "idf")
     empty = docs.select(F.col("path"), F.lit(0.0).alias("nweight"), F.lit(None).cast("double").alias("idf"))
     rows = matched.unionByName(empty)
     if idf_query:

@@ -35,12 +35,13 @@ class Corpus:
     def __init__(self, files: DataFrame, n_docs: int | None = None):
         self.files = files
         self.n_docs = n_docs
-        self.docs = spread(files.where(F.col("path").startswith(CORPUS_PREFIX)).select("path", "content"))
+        self.docs = files.where(F.col("path").startswith(CORPUS_PREFIX)).select("path", "content")
         self.stop_words = tfidf.word_list(files.where(F.col("path") == STOP_WORDS_PATH))
         self.query = tfidf.query_terms_of(files.where(F.col("path") == QUERY_PATH))
 
     def tokens(self) -> DataFrame:
-        return tfidf.tokenize(self.docs)
+        """Tokens of every document; a small corpus is first spread over all cores by path."""
+        return tfidf.tokenize(spread(self.docs, "path"))
 
     def kept_tokens(self) -> DataFrame:
         return tfidf.remove_words(self.tokens(), self.stop_words)

@@ -55,15 +55,17 @@ def replace_table(df: DataFrame, location: str, table: str | None = None) -> Dat
     return spark.table(table)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
     """Spread rows over at least ``min_partitions`` tasks before CPU-heavy per-row work.
 
     A large input already arrives in many file splits and is returned as it
     is.  A small input stored as one file (one split) would otherwise parse,
     tokenize or match on a single core while the others idle; it is
-    round-robin repartitioned to the session's default parallelism.
+    repartitioned to the session's default parallelism, by hash of ``keys``
+    when given (so later groupings on those keys need no further shuffle),
+    else round-robin.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *keys) if keys else df.repartition(target)
