@@ -37,9 +37,28 @@ def join_prefixed(
     rename = rename or {}
     r = prefixed(right, prefix, rename)
     rk = rename.get(right_key, prefix + right_key)
+    if how in ("right_outer", "full_outer"):
+        return _outer_by_parts(left, r, left_key, rk, how)
     return left.join(r, left[left_key] == r[rk], how)
 
 
+def _outer_by_parts(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str) -> DataFrame:
+    """A right or full outer join as (inner or left join) plus the unmatched right rows.
+
+    Adaptive skew handling can split a hot key only on a side whose rows the
+    join keeps, so a hot key on the left of a right or full outer join would
+    stay in one task.  Here the matched (and, for a full join, unmatched left)
+    rows come from an inner or left outer join, where the left side can be
+    split, and the unmatched right rows from an anti join against the left
+    side's distinct keys.
+    """
+    matched = left.join(right, left[left_key] == right[right_key], "inner" if how == "right_outer" else "left_outer")
+    left_keys = key_set(left, left_key, "__left_key")
+    unmatched = right.join(left_keys, right[right_key] == left_keys["__left_key"], "left_anti")
+    padded = unmatched.select(*[F.lit(None).cast(t).alias(c) for c, t in left.dtypes], *right.columns)
+    return matched.unionByName(padded)
+
+
 def key_set(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:
     """Distinct non-null values of ``key``; the map-side partial aggregate
     shrinks a skewed side to one row per key before it is shuffled."""
