@@ -8,8 +8,6 @@ a broadcast of data whose size is not bounded.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,12 +93,3 @@ def array_membership_join(
     joined = exploded.join(right, right_key, "inner")
     right_rest = [c for c in right.columns if c != right_key]
     return joined.select(*left.columns, right_key, *right_rest)
-
-
-def count_by_key(df: DataFrame, key: str, alias: str, count_name: str) -> DataFrame:
-    """Rows per non-null key, pre-aggregated before any join that uses it."""
-    return df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(alias)).agg(F.count(F.lit(1)).alias(count_name))
-
-
-def columns_of(df: DataFrame, names: Sequence[str]) -> list:
-    return [df[n] for n in names]

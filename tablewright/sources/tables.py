@@ -11,16 +11,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace the catalog table ``name`` with ``df`` and return the stored rows.
-
-    The table is written in full before it is read back, so the returned frame
-    is the landed data rather than a recomputation of ``df``.
-    """
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
 def land_split(rows: DataFrame, is_good: Column, good_cols: list[str], bad_cols: list[str], folder: str) -> tuple[DataFrame, DataFrame]:
     """Write ``rows`` once, split into a clean table and a quarantine table.
 
