@@ -49,3 +49,13 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<Title:string,Major_Genre:string,IMDB_Rating:double>" in plan
     pushed = plan.split("PushedFilters: ")[1]
     assert "EqualTo(Major_Genre,Comedy)" in pushed and "GreaterThan(IMDB_Ra" in pushed
+
+
+def test_per_query_top_k_limits_rows_before_the_shuffle(spark, data_dir):
+    plan = _plan(relevance.batch_query_top_documents(spark, f"{data_dir}/sf0.01"))
+    assert plan.count("WindowGroupLimit") == 2
+
+
+def test_outer_joins_are_built_from_splittable_parts(spark, data_dir):
+    plan = _plan(music.players_bands_full(spark, f"{data_dir}/sf0.01"))
+    assert "FullOuter" not in plan and "LeftAnti" in plan
