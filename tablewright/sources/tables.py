@@ -45,17 +45,27 @@ def replace_table(df: DataFrame, location: str, table: str | None = None) -> Dat
     return spark.table(table)
 
 
+# Inputs read in at most this many splits count as small for :func:`spread`.
+SMALL_INPUT_SPLITS = 4
+
+
 def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks before CPU-heavy per-row work.
-
-    A large input already arrives in many file splits and is returned as it
-    is.  A small input stored as one file (one split) would otherwise parse,
-    tokenize or match on a single core while the others idle; it is
-    repartitioned to the session's default parallelism, by hash of ``keys``
-    when given (so later groupings on those keys need no further shuffle),
-    else round-robin.
+    """Spread a small input over all cores before CPU-heavy per-row work.
+
+    An input stored in one or a few files (at most ``SMALL_INPUT_SPLITS``
+    splits) would otherwise tokenize or match on a single core while the
+    others idle; it is repartitioned to the session's default parallelism,
+    by hash of ``keys`` when given (so later groupings on those keys need no
+    further shuffle), else round-robin.  Any larger input is returned as it
+    is: its file splits already spread the work, and it is never shuffled
+    just for this.
+
+    Filters above the result are pushed below the repartition by the
+    optimizer, so this helps work done in generators, aggregates and
+    projections, not work done inside a filter.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    splits = df.rdd.getNumPartitions()
+    if splits > SMALL_INPUT_SPLITS or splits >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
