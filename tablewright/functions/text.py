@@ -5,6 +5,8 @@ All of these run inside whole-stage code generation; none calls Python per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ WHITESPACE = r"[ \t\n\x0B\f\r]"
 PUNCT = r"\p{Punct}"
 
 
-
 def empty_text_array() -> Column:
+    """An empty array of strings."""
     return F.array().cast("array<string>")
 
 
@@ -74,6 +76,4 @@ def delimited_field(line: Column | str, index: int, sep: str = "\t") -> Column:
     Fields are the pieces between separators, empty pieces included; there is
     no quoting and no trimming.
     """
-    import re
-
     return F.get(F.split(_col(line), re.escape(sep), -1), index)
