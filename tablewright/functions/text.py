@@ -6,6 +6,7 @@ All of these run inside whole-stage code generation; none calls Python per row.
 from __future__ import annotations
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ WHITESPACE = r"[ \t\n\x0B\f\r]"
 # letter, a digit nor a space.
 PUNCT = r"\p{Punct}"
 
+# The same 32 ASCII punctuation characters (Python's string.punctuation).
+PUNCT_CHARS = string.punctuation
+
 
 def empty_text_array() -> Column:
     """An empty array of strings."""
@@ -54,9 +58,17 @@ def jvm_trim(text: Column | str) -> Column:
 
 
 def strip_one_punct(token: Column | str) -> Column:
-    """Remove one trailing, then one leading ASCII punctuation mark."""
-    trailing_gone = F.regexp_replace(_col(token), PUNCT + r"\z", "")
-    return F.regexp_replace(trailing_gone, "^" + PUNCT, "")
+    """Remove one trailing, then one leading ASCII punctuation mark.
+
+    The end characters are looked up in the punctuation set, so no regular
+    expression runs per token.
+    """
+    marks = list(PUNCT_CHARS)
+    token = _col(token)
+    n = F.length(token)
+    trailing_gone = F.when(F.substring(token, -1, 1).isin(marks), F.substring(token, 1, n - 1)).otherwise(token)
+    rest = F.substring(trailing_gone, 2, 2147483647)
+    return F.when(F.substring(trailing_gone, 1, 1).isin(marks), rest).otherwise(trailing_gone)
 
 
 def text_lines(text: Column | str) -> Column:

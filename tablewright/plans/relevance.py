@@ -40,8 +40,13 @@ class Corpus:
         self.query = tfidf.query_terms_of(files.where(F.col("path") == QUERY_PATH))
 
     def tokens(self) -> DataFrame:
-        """Tokens of every document; a small corpus is first spread over all cores by path."""
-        return tfidf.tokenize(spread(self.docs, "path"))
+        """Tokens of every document; a small corpus is first spread over all cores.
+
+        The spread is round-robin on purpose: term frequency then keeps its
+        own shuffle, which the document-frequency branch of the weights
+        self-join reuses, so the corpus is tokenized once.
+        """
+        return tfidf.tokenize(spread(self.docs))
 
     def kept_tokens(self) -> DataFrame:
         return tfidf.remove_words(self.tokens(), self.stop_words)
