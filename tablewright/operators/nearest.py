@@ -127,7 +127,16 @@ def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
                              F.lit(None).cast("double").alias("distance"))
     width = _refined_width(sites, width)
     ensure_checkpoint_dir(spark)
-    pending = points.where(placed).groupBy("id", "lat", "long").agg(F.count(F.lit(1)).alias("mult"))
+    # Merged point rows are spread evenly over a fixed number of tasks: each
+    # point expands into its candidate pairs after this, so a shuffle that is
+    # small in bytes must still not be coalesced into a few tasks.
+    parallelism = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    pending = (
+        points.where(placed)
+        .groupBy("id", "lat", "long")
+        .agg(F.count(F.lit(1)).alias("mult"))
+        .repartition(parallelism)
+    )
     settled_parts = []
     for level in range(MAX_LEVELS):
         last = level == MAX_LEVELS - 1
