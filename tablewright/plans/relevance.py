@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import tfidf
 from tablewright.operators.ranking import top_k, top_k_per_group
 from tablewright.sources.tables import read_table, replace_table, spread
-from tablewright.workspace import shared_root
+from tablewright.workspace import ensure_checkpoint_dir, shared_root
 
 CORPUS_PREFIX = "datafiles/"
 STOP_WORDS_PATH = "stopwords.txt"
@@ -116,8 +116,16 @@ def top_relevant_documents(spark: SparkSession, root: str, k: int = 10) -> DataF
 
 
 def document_pair_cosine(spark: SparkSession, root: str, reference: str = DEFAULT_REFERENCE) -> DataFrame:
+    """Cosine of every document's weights with those of ``reference``.
+
+    The weights feed three branches (the reference vector, its norm, which
+    is a separately planned scalar subquery, and the per-document sums), so
+    they are checkpointed once: the corpus is tokenized a single time and
+    the lineage is cut.
+    """
     c = _corpus(spark, root)
-    return tfidf.pair_cosine(c.weights(), c.docs, reference)
+    ensure_checkpoint_dir(spark)
+    return tfidf.pair_cosine(c.weights().checkpoint(eager=True), c.docs, reference)
 
 
 def batch_query_top_documents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
