@@ -56,3 +56,13 @@ def catchments(assigned: DataFrame, sites: DataFrame) -> DataFrame:
 def site_catchment_counts(spark: SparkSession, root: str) -> DataFrame:
     points, sites = _split(spark, root)
     return catchments(assign_nearest(points, sites), sites)
+
+
+SITE_CATCHMENT_COUNTS_SQL = f"""
+SELECT s.site_id, coalesce(c.n, 0) AS n_points, c.avg_distance
+FROM (SELECT DISTINCT id AS site_id FROM geo_points
+      WHERE kind = 'site' AND lat IS NOT NULL AND long IS NOT NULL) s
+LEFT JOIN (SELECT site_id, count(*) AS n, avg(distance) AS avg_distance
+           FROM ({NEAREST_SITE_ASSIGNMENT_SQL}) WHERE site_id IS NOT NULL GROUP BY site_id) c
+  ON s.site_id = c.site_id
+"""

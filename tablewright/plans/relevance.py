@@ -259,3 +259,4 @@ SELECT query_path, CAST(rank AS INTEGER) AS rank, path, score FROM (
   SELECT *, row_number() OVER (PARTITION BY query_path ORDER BY score DESC, path) AS rank FROM per_query WHERE score > 0
 ) WHERE rank <= 10
 """
+TFIDF_INDEX_WRITE_SQL = TFIDF_NORMALIZED_SQL

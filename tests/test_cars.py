@@ -173,3 +173,13 @@ def test_odd_lines(spark):
     assert sorted(r.Name for r in rows) == ["a", "d", "f"]
     kg = cars.load_cars(df).select((cars.F.col("Weight_in_lbs") / cars.F.lit(2.2)).alias("kg"))
     assert kg.count() == 7
+
+
+def test_inferred_read_previews_both_ends(spark, folder):
+    good = sorted((p, n) for p, n, v in _lines(folder) if brute(v) is not None)
+    rows = cars.car_json_load_inferred(spark, folder).collect()
+    first = [(r.path, r.line_no) for r in rows if r.preview == "first"]
+    last = [(r.path, r.line_no) for r in rows if r.preview == "last"]
+    assert first == good[:10] and last == good[-10:]
+    columns = set(rows[0].asDict())
+    assert set(cars.CAR_COLUMNS) <= columns
