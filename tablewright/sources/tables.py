@@ -34,13 +34,19 @@ def replace_table(df: DataFrame, location: str, table: str | None = None) -> Dat
 
     With ``table``, the catalog table of that name is re-pointed at the new
     folder (an external table: dropping the old definition keeps its files),
-    so a rebuild replaces what readers of the name see in one step.
+    so a rebuild replaces what readers of the name see in one step.  A
+    managed table of that name is refused, since dropping it would delete
+    its files.
     """
     spark = df.sparkSession
     df.write.mode("errorifexists").parquet(location)
     if table is None:
         return spark.read.parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(table):
+        kind = spark.catalog.getTable(table).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{table} is a {kind.lower()} table; only an external table is re-pointed")
+        spark.sql(f"DROP TABLE {table}")
     spark.catalog.createTable(table, path=location, source="parquet")
     return spark.table(table)
 

@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablewright.plans import relevance
@@ -46,3 +47,11 @@ def test_rebuilt_index_replaces_the_table(spark):
 def test_replace_table_without_a_name_reads_the_folder(spark):
     df = spark.range(5).withColumnRenamed("id", "x")
     assert replace_table(df, fresh_dir(spark, "plain-test")).count() == 5
+
+
+def test_replace_table_refuses_a_managed_table(spark):
+    name = "managed_" + uuid.uuid4().hex[:8]
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(ValueError, match="managed"):
+        replace_table(spark.range(2), fresh_dir(spark, "refuse-test"), name)
+    assert spark.table(name).count() == 3
