@@ -15,9 +15,9 @@ each, and only sparse outskirts climb to wider cells.
 
 Every level is an equi-join on the cell key (hot cells are split by AQE's
 skew handling) followed by a per-point aggregate with map-side combine.  The
-result of each level is checkpointed to the session's checkpoint folder, so
-the next level does not recompute the earlier ones and a lost executor costs
-at most one level.  Identical point rows are merged up front and expanded
+result of each level is stored as a Parquet table in a new folder under the
+session's shared work folder, so the next level does not recompute the
+earlier ones and a lost executor costs at most one level.  Identical point rows are merged up front and expanded
 again at the end, so every input row gets exactly one output row.
 """
 
@@ -28,7 +28,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.workspace import ensure_checkpoint_dir
+from tablewright.sources.tables import materialize
+from tablewright.workspace import fresh_dir
 
 # Width ratio between successive grid levels.
 GROWTH = 4.0
@@ -109,13 +110,16 @@ def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
     null coordinate are ignored.
     """
     spark = points.sparkSession
+    work = fresh_dir(spark, "nearest")
     # Sites at one position are equally near to every point, so only the
-    # smallest id among them can win; keep that one.
-    sites = (
+    # smallest id among them can win; keep that one.  The merged sites are
+    # read by the width statistics and by every level, so they are stored once.
+    sites = materialize(
         sites.where(F.col("lat").isNotNull() & F.col("long").isNotNull())
         .groupBy("lat", "long")
         .agg(F.min("site_id").alias("site_id"))
-        .select("site_id", "lat", "long")
+        .select("site_id", "lat", "long"),
+        f"{work}/sites",
     )
     points = points.select("id", "lat", "long")
     placed = F.col("lat").isNotNull() & F.col("long").isNotNull()
@@ -126,7 +130,6 @@ def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
         return points.select("id", "lat", "long", F.lit(None).cast("string").alias("site_id"),
                              F.lit(None).cast("double").alias("distance"))
     width = _refined_width(sites, width)
-    ensure_checkpoint_dir(spark)
     # Merged point rows are spread evenly over a fixed number of tasks: each
     # point expands into its candidate pairs after this, so a shuffle that is
     # small in bytes must still not be coalesced into a few tasks.
@@ -140,7 +143,7 @@ def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
     settled_parts = []
     for level in range(MAX_LEVELS):
         last = level == MAX_LEVELS - 1
-        result = _level(pending, sites, width, last).checkpoint(eager=True)
+        result = materialize(_level(pending, sites, width, last), f"{work}/level-{level}")
         settled_parts.append(result.where("settled"))
         pending = result.where(~F.col("settled")).select("id", "lat", "long", "mult")
         if pending.isEmpty():

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import tfidf
 from tablewright.operators.ranking import top_k, top_k_per_group
-from tablewright.sources.tables import read_table, replace_table, spread
-from tablewright.workspace import ensure_checkpoint_dir, shared_root
+from tablewright.sources.tables import materialize, read_table, replace_table, spread
+from tablewright.workspace import fresh_dir, shared_root
 
 CORPUS_PREFIX = "datafiles/"
 STOP_WORDS_PATH = "stopwords.txt"
@@ -120,12 +120,12 @@ def document_pair_cosine(spark: SparkSession, root: str, reference: str = DEFAUL
 
     The weights feed three branches (the reference vector, its norm, which
     is a separately planned scalar subquery, and the per-document sums), so
-    they are checkpointed once: the corpus is tokenized a single time and
-    the lineage is cut.
+    they are stored once in the shared work folder: the corpus is tokenized a
+    single time and the lineage is cut.
     """
     c = _corpus(spark, root)
-    ensure_checkpoint_dir(spark)
-    return tfidf.pair_cosine(c.weights().checkpoint(eager=True), c.docs, reference)
+    weights = materialize(c.weights(), fresh_dir(spark, "pair-weights"))
+    return tfidf.pair_cosine(weights, c.docs, reference)
 
 
 def batch_query_top_documents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -75,3 +75,15 @@ def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> Data
     if splits > SMALL_INPUT_SPLITS or splits >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once to the new folder ``folder`` and return the stored rows.
+
+    This cuts the lineage like ``checkpoint()`` but runs the plan a single
+    time (a reliable checkpoint of an uncached plan computes it twice), and
+    the stored table is plain Parquet in shared storage, so a lost executor
+    costs nothing already written.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
