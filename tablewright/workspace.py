@@ -26,13 +26,3 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable, reusing the session's folder."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = shared_root(spark)
-    spark.sparkContext.setCheckpointDir(root + "/checkpoints")
-    return spark.sparkContext.getCheckpointDir()
