@@ -145,12 +145,16 @@ FROM guitar_players p JOIN guitars g ON list_contains(p.guitars, g.id)
 
 
 def guitar_make_player_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per make of the matched guitars: distinct players and player-guitar pairs."""
+    """Per make of the matched guitars: distinct players and player-guitar pairs.
+
+    Two aggregation levels, (make, player) and then make, instead of a
+    distinct count beside a plain count (which Spark would plan by expanding
+    every pair row); a make held by a large share of players is combined
+    map-side at both levels.
+    """
     pairs = player_guitar_pairs(_players(spark, root), read_table(spark, root, "guitars"))
-    return pairs.groupBy("make").agg(
-        F.count_distinct("id").alias("n_players"),
-        F.count(F.lit(1)).alias("n_pairs"),
-    )
+    per_player = pairs.groupBy("make", "id").agg(F.count(F.lit(1)).alias("n"))
+    return per_player.groupBy("make").agg(F.count("id").alias("n_players"), F.sum("n").alias("n_pairs"))
 
 
 GUITAR_MAKE_PLAYER_COUNTS_SQL = """
