@@ -133,7 +133,9 @@ def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
     # Merged point rows are spread evenly over a fixed number of tasks: each
     # point expands into its candidate pairs after this, so a shuffle that is
     # small in bytes must still not be coalesced into a few tasks.
-    parallelism = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shuffle_setting = spark.conf.get("spark.sql.shuffle.partitions")
+    shuffle_partitions = int(shuffle_setting) if shuffle_setting.isdigit() else 0
+    parallelism = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
     pending = (
         points.where(placed)
         .groupBy("id", "lat", "long")
