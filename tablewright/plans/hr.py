@@ -174,3 +174,30 @@ def hr_jdbc_extract(spark: SparkSession, conn: dict, lake_root: str, partitions:
     ``conn`` comes from :func:`tablewright.sources.jdbc.connection`.
     """
     return extract_tables(spark, conn, HR_TABLES, "emp_no", partitions, lake_root)
+
+
+def salary_growth(salaries: DataFrame) -> DataFrame:
+    """First and latest salary per employee (by period start) and their ratio.
+
+    ``min_by`` / ``max_by`` keep one (value, start) pair per employee in the
+    aggregation buffer, so this is a single hash aggregate with map-side
+    combine.  The ratio is null when the first salary is 0.
+    """
+    per_emp = salaries.groupBy("emp_no").agg(
+        F.min_by("salary", "from_date").alias("first_salary"),
+        F.max_by("salary", "from_date").alias("latest_salary"),
+    )
+    growth = F.try_divide(F.col("latest_salary").cast("double"), F.col("first_salary").cast("double"))
+    return per_emp.select("emp_no", "first_salary", "latest_salary", growth.alias("growth"))
+
+
+def employee_salary_growth(spark: SparkSession, root: str) -> DataFrame:
+    return salary_growth(read_table(spark, root, "salaries"))
+
+
+EMPLOYEE_SALARY_GROWTH_SQL = """
+SELECT emp_no, arg_min(salary, from_date) AS first_salary, arg_max(salary, from_date) AS latest_salary,
+       CASE WHEN arg_min(salary, from_date) <> 0
+            THEN CAST(arg_max(salary, from_date) AS DOUBLE) / arg_min(salary, from_date) END AS growth
+FROM salaries GROUP BY emp_no
+"""
