@@ -34,7 +34,11 @@ def tokenize(docs: DataFrame, path: str = "path", text: str = "content") -> Data
     """``(path, position, term)``: lower-cased tokens split at runs of white space,
     with one trailing and then one leading ASCII punctuation mark removed."""
     pieces = split_like_java(F.lower(F.col(text)), runs=True)
-    exploded = docs.select(F.col(path).alias("path"), F.posexplode(pieces).alias("position", "token"))
+    # The path column is passed through unaliased: a redundant alias can
+    # survive in one copy of the term-frequency plan and not in the other,
+    # and the two copies then no longer share one shuffle.
+    docs = docs if path == "path" else docs.withColumnRenamed(path, "path")
+    exploded = docs.select("path", F.posexplode(pieces).alias("position", "token"))
     return exploded.select("path", "position", strip_one_punct("token").alias("term"))
 
 def word_list(files: DataFrame, text: str = "content") -> DataFrame:
