@@ -59,3 +59,25 @@ def test_per_query_top_k_limits_rows_before_the_shuffle(spark, data_dir):
 def test_outer_joins_are_built_from_splittable_parts(spark, data_dir):
     plan = _plan(music.players_bands_full(spark, f"{data_dir}/sf0.01"))
     assert "FullOuter" not in plan and "LeftAnti" in plan
+
+
+def _term_frequency_shuffles(df):
+    found = []
+
+    def walk(node):
+        text = node.simpleString(200)
+        if node.nodeName() == "Exchange" and "hashpartitioning(path" in text and "term" in text:
+            found.append(node)
+        children = node.children().iterator()
+        while children.hasNext():
+            walk(children.next())
+
+    walk(df._jdf.queryExecution().executedPlan().initialPlan())
+    return found
+
+
+@pytest.mark.parametrize("job", [relevance.tfidf_weights, relevance.document_relevance_ranking, relevance.batch_query_top_documents])
+def test_corpus_is_tokenized_once(spark, data_dir, job):
+    shuffles = _term_frequency_shuffles(job(spark, f"{data_dir}/sf0.01"))
+    assert len(shuffles) == 2
+    assert shuffles[0].canonicalized().sameResult(shuffles[1].canonicalized())
