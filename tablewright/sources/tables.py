@@ -16,11 +16,20 @@ def land_split(rows: DataFrame, is_good: Column, good_cols: list[str], bad_cols:
 
     One pass over the input writes both tables as the two values of a
     ``kind`` partition column under ``folder`` (``kind=good`` and
-    ``kind=quarantine``).  Returns the two landed tables as read back, the
-    good one with ``good_cols`` and the quarantine with ``bad_cols``.  The
-    folder must be new; nothing in it is replaced.
+    ``kind=quarantine``); a column that only one side needs is written as
+    null on the other side's rows, so the raw line of a good row is not
+    stored again.  Returns the two landed tables as read back, the good one
+    with ``good_cols`` and the quarantine with ``bad_cols``.  The folder must
+    be new; nothing in it is replaced.
     """
-    columns = list(dict.fromkeys(good_cols + bad_cols))
+    columns = []
+    for name in dict.fromkeys(good_cols + bad_cols):
+        if name in good_cols and name in bad_cols:
+            columns.append(F.col(name))
+        elif name in good_cols:
+            columns.append(F.when(is_good, F.col(name)).alias(name))
+        else:
+            columns.append(F.when(~is_good, F.col(name)).alias(name))
     tagged = rows.select(*columns, F.when(is_good, F.lit("good")).otherwise(F.lit("quarantine")).alias("kind"))
     tagged.write.mode("errorifexists").partitionBy("kind").parquet(folder)
     landed = rows.sparkSession.read.schema(tagged.schema).parquet(folder)

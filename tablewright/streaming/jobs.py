@@ -40,13 +40,18 @@ def start_car_ingest(spark: SparkSession, landing: str, out_dir: str, checkpoint
     Rows are written under ``out_dir`` in ``kind=good`` (path, line_no and
     the typed fields) and ``kind=quarantine`` (path, line_no, line, reason),
     by one query, so each file is read once per batch and both outputs
-    commit together.
+    commit together.  Columns of the other side are null, so good rows do
+    not store their raw line again.
     """
     lines = spark.readStream.schema(CAR_LINE_SCHEMA).parquet(landing)
     checked = parse_records(lines, CAR_SCHEMA, keep=POSITION)
+    bad = F.col("_bad")
     tagged = checked.select(
-        *POSITION, *CAR_COLUMNS, F.col("value").alias("line"), F.col("_reason").alias("reason"),
-        F.when(F.col("_bad"), F.lit("quarantine")).otherwise(F.lit("good")).alias("kind"),
+        *POSITION,
+        *[F.when(~bad, F.col(c)).alias(c) for c in CAR_COLUMNS],
+        F.when(bad, F.col("value")).alias("line"),
+        F.col("_reason").alias("reason"),
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("good")).alias("kind"),
     )
     return _file_sink(tagged, out_dir, checkpoint, "car_ingest", available_now, processing_time, ["kind"])
 
