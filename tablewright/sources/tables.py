@@ -79,8 +79,13 @@ def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> Data
     optimizer, so this helps work done in generators, aggregates and
     projections, not work done inside a filter.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the plan's partitions (Spark
+        # Connect) keep the input as it is.
+        return df
     if splits > SMALL_INPUT_SPLITS or splits >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
