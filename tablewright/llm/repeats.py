@@ -147,7 +147,7 @@ def anchored_suffixes(documents: DataFrame, candidates: DataFrame, length: int)
 def compare_bucket(table: pa.Table, length: int) -> Iterator[tuple[int, int, int, bytes | None]]:
     """Repeats in one bucket: ``doc_id``, first and last start of repeated strings, and no digest.
 
-    Strings of the runs at both edges come as one row each, with a digest, to be compared across buckets.
+    In the runs at both edges, strings without an earlier one here come as a row with a digest, to be compared across buckets.
     """
     suffixes = table.column(0).to_pylist()
     doc_ids, at, before, more = (table.column(k).to_numpy().astype(np.int64) for k in range(1, 5))
@@ -179,14 +179,20 @@ def compare_bucket(table: pa.Table, length: int) -> Iterator[tuple[int, int, int
                 continue
         split = len(suffixes[row]) - int(before[row])
         span = suffixes[row][split:] + suffixes[row][:split]
+        since = None  # start of the repeated strings up to here
         for offset in range(int(more[row]) + 1):
             string = span[offset:offset + length]
+            if string in seen:
+                since = offset if since is None else since
+                continue
+            seen.add(string)
             if edge:
                 yield doc_id, start + offset, start + offset, xxhash.xxh3_128_digest(string)
-            elif string in seen:
-                yield doc_id, start + offset, start + offset, None
-            else:
-                seen.add(string)
+            if since is not None:
+                yield doc_id, start + since, start + offset - 1, None
+                since = None
+        if since is not None:
+            yield doc_id, start + since, start + int(more[row]), None
 
 
 def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
