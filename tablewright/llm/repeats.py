@@ -95,7 +95,10 @@ def suffix_order(matrix: np.ndarray) -> np.ndarray:
 
 
 def candidate_anchors(documents: DataFrame, length: int) -> DataFrame:
-    """Anchors whose leading bytes occur more than once: ``doc_id, at, first, last``.
+    """Anchors whose leading bytes occur more than once: ``doc_id, place``.
+
+    ``place`` packs the anchor's position, the bytes from the first string's
+    start to it, and the number of further starts, in 8 bits each for the last two.
 
     Rows are dealt and sorted by their hash, so equal ones are neighbours; a
     row at the edge of a partition stays, as its neighbour is not seen.
@@ -105,7 +108,9 @@ def candidate_anchors(documents: DataFrame, length: int) -> DataFrame:
         for part in slices(batches, "text"):
             hashes, text, at, first, last = anchors([(t or "").encode() for t in part.column(1).to_pylist()], length)
             doc_ids = part.column(0).to_numpy(zero_copy_only=False)[text].astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(doc_ids), pa.array(at), pa.array((at - first).astype(np.int16)), pa.array((last - first).astype(np.int16))], names=["lead", "doc_id", "at", "before", "more"])
+            # 48 bits tell leads apart well enough here: a chance match only lets an anchor through to the exact comparison.
+            lead = (hashes >> np.uint64(16)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(lead), pa.array(doc_ids), pa.array((at << 16) + ((at - first) << 8) + last - first)], names=["lead", "doc_id", "place"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, previous, edge = None, None, True
@@ -118,13 +123,13 @@ def candidate_anchors(documents: DataFrame, length: int) -> DataFrame:
             same = lead[1:] == lead[:-1]
             keep = np.append(edge or lead[0] == previous, same) | np.append(same, False)
             held, previous, edge = batch.slice(batch.num_rows - 1), lead[-2] if len(lead) > 1 else previous, edge and len(lead) == 1
-            yield batch.slice(0, batch.num_rows - 1).filter(pa.array(keep[:-1])).select([1, 2, 3, 4])
+            yield batch.slice(0, batch.num_rows - 1).filter(pa.array(keep[:-1])).select([1, 2])
         if held is not None:
-            yield held.select([1, 2, 3, 4])
+            yield held.select([1, 2])
 
-    rows = documents.mapInArrow(find, "lead long, doc_id long, at long, before short, more short")
+    rows = documents.mapInArrow(find, "lead long, doc_id long, place long")
     dealt = rows.repartitionByRange("lead", "doc_id").sortWithinPartitions("lead")
-    return dealt.mapInArrow(repeated, "doc_id long, at long, before short, more short")
+    return dealt.mapInArrow(repeated, "doc_id long, place long")
 
 
 def anchored_suffixes(documents: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
@@ -133,13 +138,13 @@ def anchored_suffixes(documents: DataFrame, candidates: DataFrame, length: int)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             for doc_id, text, places in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
-                data, own = text.encode(), places.values
-                at, before, more = (own.field(k).to_numpy().astype(np.int64) for k in range(3))
+                data, own = text.encode(), places.values.to_numpy()
+                at, before, more = own >> 16, own >> 8 & 255, own & 255
                 ends = at - before + more + length
                 suffixes = [data[a:e] + data[a - b:a] for a, b, e in zip(at.tolist(), before.tolist(), ends.tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(suffixes, pa.binary()), pa.array(np.full(len(at), doc_id)), pa.array(at), own.field(1), own.field(2)], names=["suffix", "doc_id", "at", "before", "more"])
+                yield pa.RecordBatch.from_arrays([pa.array(suffixes, pa.binary()), pa.array(np.full(len(at), doc_id)), pa.array(at), pa.array(before.astype(np.int16)), pa.array(more.astype(np.int16))], names=["suffix", "doc_id", "at", "before", "more"])
 
-    places = candidates.groupBy("doc_id").agg(F.collect_list(F.struct("at", "before", "more")).alias("places"))
+    places = candidates.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     joined = documents.join(places, "doc_id").select("doc_id", "text", "places")
     return joined.mapInArrow(cut, "suffix binary, doc_id long, at long, before short, more short")
 
@@ -204,6 +209,8 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     """
     scratch = Scratch(documents.sparkSession, "repeats")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if not LEAD <= length < LEAD + 256:
+        raise ValueError(f"length must be from {LEAD} to {LEAD + 255} bytes")
     candidates = scratch.store(candidate_anchors(documents, length), "candidates")
     suffixes = anchored_suffixes(documents, candidates, length)
     buckets = task_count(documents.sparkSession, candidates.count(), BUCKET_ROWS)
