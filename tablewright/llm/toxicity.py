@@ -50,7 +50,7 @@ class ToxicityModel:
 
 
 def evidence(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
-    """For each text, ``log(1 + bytes)`` that the toxic dictionary saves beyond the margin, and ``log(1 + words)``."""
+    """For each text, ``log(1 + x)`` of the bytes that the toxic dictionary saves beyond the margin, in all and per 100 words."""
     ordinary, toxic = (c.compress for c in model.compressors())
     out = np.zeros((len(texts), 2))
     for k, text in enumerate(texts):
@@ -59,7 +59,7 @@ def evidence(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
         for at in range(0, len(found), WINDOW):
             window = b"%b %b " % (FRAME, b" ".join(found[at:at + WINDOW]))
             saved += max(0, len(ordinary(window)) - len(toxic(window)) - MARGIN)
-        out[k] = saved, len(found)
+        out[k] = saved, 100 * saved / max(1, len(found))
     return np.log1p(out)
 
 
