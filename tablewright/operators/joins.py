@@ -64,14 +64,16 @@ def key_set(df: DataFrame, key: str, alias: str | None = None) -> DataFrame:
     return out.distinct()
 
 
-def exists_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, negate: bool = False) -> DataFrame:
+def exists_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, negate: bool = False, reduce_keys: bool = True) -> DataFrame:
     """Rows of ``left`` whose key does (or, with ``negate``, does not) occur in ``right``.
 
-    Semi and anti joins need only the right side's key set, so it is reduced
-    to distinct keys first.  With ``negate`` a null left key is kept, since no
+    With ``reduce_keys`` the right side is reduced to its distinct keys first,
+    which suits a large right side with many rows per key.  Without it both
+    sides of the join are plain shuffles, so adaptive execution can split a
+    key that holds a large share of ``left``.  With ``negate`` a null left key is kept, since no
     row can match it (NOT EXISTS, not NOT IN).
     """
-    keys = key_set(right, right_key, "__key")
+    keys = key_set(right, right_key, "__key") if reduce_keys else right.select(F.col(right_key).alias("__key"))
     return left.join(keys, left[left_key] == keys["__key"], "left_anti" if negate else "left_semi")
 
 

@@ -23,6 +23,7 @@ again at the end, so every input row gets exactly one output row.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -33,8 +34,6 @@ from tablewright.workspace import fresh_dir
 
 # Width ratio between successive grid levels.
 GROWTH = 4.0
-# Upper bound on levels; only non-finite coordinates can get this far.
-MAX_LEVELS = 64
 # Most distinct site positions wanted in one cell of the first level, and the
 # most halvings of the first width tried to get there.
 DENSE_CELL = 64
@@ -48,6 +47,11 @@ def planar_distance(lat1, long1, lat2, long2):
     return F.sqrt(dlat * dlat + dlong * dlong)
 
 
+def _is_finite(name: str):
+    value = F.col(name)
+    return F.coalesce(~F.isnan(value) & (F.abs(value) < float("inf")), F.lit(False))
+
+
 def _start_width(sites: DataFrame) -> float | None:
     """First cell width: about two cells per site over the sites' bounding box."""
     row = sites.agg(
@@ -90,13 +94,13 @@ def _site_copies(sites: DataFrame, width: float) -> DataFrame:
     return cells.select("site_id", "s_lat", "s_long", (F.col("bx") + F.col("dx")).alias("cx"), (F.col("by") + F.col("dy")).alias("cy"))
 
 
-def _level(pending: DataFrame, sites: DataFrame, width: float, last: bool) -> DataFrame:
+def _level(pending: DataFrame, sites: DataFrame, width: float) -> DataFrame:
     cells = pending.select("*", F.floor(F.col("lat") / width).alias("cx"), F.floor(F.col("long") / width).alias("cy"))
     cand = cells.join(_site_copies(sites, width), ["cx", "cy"], "left_outer")
     d = planar_distance(F.col("lat"), F.col("long"), F.col("s_lat"), F.col("s_long"))
     best_struct = F.when(F.col("s_lat").isNotNull(), F.struct(d.alias("distance"), F.col("site_id").alias("site_id")))
     best = cand.groupBy("id", "lat", "long", "mult").agg(F.min(best_struct).alias("best"))
-    settled = F.lit(last) | (F.col("best").isNotNull() & (F.col("best.distance") < F.lit(width)))
+    settled = F.col("best").isNotNull() & (F.col("best.distance") < F.lit(width))
     return best.select("id", "lat", "long", "mult", F.col("best.site_id").alias("site_id"),
                        F.col("best.distance").alias("distance"), settled.alias("settled"))
 
@@ -105,24 +109,24 @@ def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
     """``(id, lat, long, site_id, distance)``: one row per point row.
 
     ``points`` has ``id, lat, long``; ``sites`` has ``site_id, lat, long``.
-    Ties go to the smallest site id.  Points with a null coordinate, or
-    without any site, get null ``site_id`` and ``distance``.  Sites with a
-    null coordinate are ignored.
+    Ties go to the smallest site id.  Points with a null or
+    non-finite coordinate, or without any site, get null ``site_id`` and
+    ``distance``.  Sites with such a coordinate are ignored.
     """
     spark = points.sparkSession
+    placed = _is_finite("lat") & _is_finite("long")
     work = fresh_dir(spark, "nearest")
     # Sites at one position are equally near to every point, so only the
     # smallest id among them can win; keep that one.  The merged sites are
     # read by the width statistics and by every level, so they are stored once.
     sites = materialize(
-        sites.where(F.col("lat").isNotNull() & F.col("long").isNotNull())
+        sites.where(placed)
         .groupBy("lat", "long")
         .agg(F.min("site_id").alias("site_id"))
         .select("site_id", "lat", "long"),
         f"{work}/sites",
     )
     points = points.select("id", "lat", "long")
-    placed = F.col("lat").isNotNull() & F.col("long").isNotNull()
     unplaced = points.where(~placed).select("id", "lat", "long", F.lit(None).cast("string").alias("site_id"),
                                            F.lit(None).cast("double").alias("distance"))
     width = _start_width(sites)
@@ -143,9 +147,9 @@ def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
         .repartition(parallelism)
     )
     settled_parts = []
-    for level in range(MAX_LEVELS):
-        last = level == MAX_LEVELS - 1
-        result = materialize(_level(pending, sites, width, last), f"{work}/level-{level}")
+    # Every finite point is settled once the cells are wider than its distance to the nearest site.
+    for level in itertools.count():
+        result = materialize(_level(pending, sites, width), f"{work}/level-{level}")
         settled_parts.append(result.where("settled"))
         pending = result.where(~F.col("settled")).select("id", "lat", "long", "mult")
         if pending.isEmpty():

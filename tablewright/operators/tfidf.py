@@ -83,10 +83,13 @@ def corpus_size(docs: DataFrame) -> Column:
     """Number of documents, as a scalar subquery evaluated once per query."""
     return docs.select(F.count(F.lit(1))).scalar()
 
-def tfidf_weights(tf: DataFrame, n_docs: Column | int) -> DataFrame:
-    """``(path, term, weight, idf)`` with ``weight = (1 + ln tf) * ln(N / df)``, no smoothing."""
+def tfidf_weights(tf: DataFrame, n_docs: Column | int, stop_words: DataFrame) -> DataFrame:
+    """``(path, term, weight, idf)`` with ``weight = (1 + ln tf) * ln(N / df)``, no smoothing.
+
+    ``stop_words`` are dropped from the table of one row per term, and so
+    from the result, before it meets the counts."""
     n = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
-    joined = tf.join(document_frequency(tf), "term")
+    joined = tf.join(document_frequency(tf).join(stop_words.select("term"), "term", "left_anti"), "term")
     idf = F.ln(n.cast("double") / F.col("df"))
     return joined.select("path", "term", ((F.lit(1.0) + F.ln(F.col("tf"))) * idf).alias("weight"), idf.alias("idf"))
 
@@ -129,10 +132,10 @@ def ranked(scores: DataFrame) -> DataFrame:
     return scores.orderBy(F.desc("score"), F.asc("path"))
 
 def relevance_per_query(normalized: DataFrame, query_terms: DataFrame, key: str = "query_path") -> DataFrame:
-    """``(key, path, score)`` for every (query, document) with at least one matching term."""
+    """``(key, path, score)`` for every (query, document) with a score above 0 before rounding."""
     matched = normalized.join(query_terms.select(key, "term"), "term")
     agg = matched.groupBy(key, "path").agg(F.sum(F.col("nweight") * F.col("nweight")).alias("num"))
-    return agg.select(key, "path", _rounded(F.when(F.col("num") > 0, F.sqrt("num")).otherwise(F.lit(0.0))).alias("score"))
+    return agg.where(F.col("num") > 0).select(key, "path", _rounded(F.sqrt("num")).alias("score"))
 
 def pair_cosine(weights: DataFrame, docs: DataFrame, reference: str) -> DataFrame:
     """``(path, dot, norm_x, norm_y, cosine)`` of every document's weight vector

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.nearest import assign_nearest
-from tablewright.sources.tables import read_table, spread
+from tablewright.sources.tables import read_table
 
 
 def _split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     geo = read_table(spark, root, "geo_points")
-    points = spread(geo.where(F.col("kind") == "point").select("id", "lat", "long"))
+    points = geo.where(F.col("kind") == "point").select("id", "lat", "long")
     sites = geo.where(F.col("kind") == "site").select(F.col("id").alias("site_id"), "lat", "long")
     return points, sites
 
@@ -44,12 +44,13 @@ SELECT id, lat, long, NULL, NULL FROM p WHERE lat IS NULL OR long IS NULL
 
 
 def catchments(assigned: DataFrame, sites: DataFrame) -> DataFrame:
-    """Points and mean distance per site id, zero for sites nearest to no point."""
-    per_site = assigned.where(F.col("site_id").isNotNull()).groupBy("site_id").agg(
+    """Points and mean distance per site id, zero for sites nearest to no point; sites without an id count as one."""
+    per_site = assigned.where(F.col("distance").isNotNull()).groupBy("site_id").agg(
         F.count(F.lit(1)).alias("n_points"), F.avg("distance").alias("avg_distance")
     )
     site_ids = sites.where(F.col("lat").isNotNull() & F.col("long").isNotNull()).select("site_id").distinct()
-    joined = site_ids.join(per_site, "site_id", "left_outer")
+    per_site = per_site.withColumnRenamed("site_id", "own_id")
+    joined = site_ids.join(per_site, F.col("site_id").eqNullSafe(F.col("own_id")), "left_outer")
     return joined.select("site_id", F.coalesce(F.col("n_points"), F.lit(0)).alias("n_points"), "avg_distance")
 
 
@@ -63,6 +64,6 @@ SELECT s.site_id, coalesce(c.n, 0) AS n_points, c.avg_distance
 FROM (SELECT DISTINCT id AS site_id FROM geo_points
       WHERE kind = 'site' AND lat IS NOT NULL AND long IS NOT NULL) s
 LEFT JOIN (SELECT site_id, count(*) AS n, avg(distance) AS avg_distance
-           FROM ({NEAREST_SITE_ASSIGNMENT_SQL}) WHERE site_id IS NOT NULL GROUP BY site_id) c
-  ON s.site_id = c.site_id
+           FROM ({NEAREST_SITE_ASSIGNMENT_SQL}) WHERE distance IS NOT NULL GROUP BY site_id) c
+  ON s.site_id IS NOT DISTINCT FROM c.site_id
 """

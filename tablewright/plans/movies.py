@@ -9,7 +9,7 @@ aggregated result, never the raw records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.ranking import top_k
@@ -217,3 +217,57 @@ FROM (SELECT Director, CAST(sum(US_Gross) AS BIGINT) AS Total_US_Gross FROM movi
       WHERE Director IS NOT NULL GROUP BY Director HAVING sum(US_Gross) IS NOT NULL)
 ORDER BY rank LIMIT 10
 """
+
+
+# English month names; a date gives at least the first three letters or the whole name.
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november", "december"]
+
+
+def release_date(text: Column) -> Column:
+    """The date in '5-Feb-67', '1967-02-05' or 'February 5, 1967'; null for any other text and for impossible dates.
+
+    Two-digit years from 30 on are in the 1900s, the others in the 2000s.
+    """
+    value = F.lower(F.trim(text))
+    short, iso, long = r"^(\d{1,2})-([a-z]{3})-(\d{2})$", r"^(\d{4})-(\d{2})-(\d{2})$", r"^([a-z]+) (\d{1,2}), (\d{4})$"
+    part = lambda pattern, k: F.regexp_extract(value, pattern, k)
+    number = lambda pattern, k: part(pattern, k).try_cast("int")
+    month = lambda name, names: F.nullif(F.array_position(F.array(*[F.lit(m) for m in names]), name), F.lit(0)).cast("int")
+    century = F.when(number(short, 3) >= 30, 1900).otherwise(2000)
+    date = lambda y, m, d: F.concat_ws("-", F.lpad(y.cast("string"), 4, "0"), F.lpad(m.cast("string"), 2, "0"), F.lpad(d.cast("string"), 2, "0"))
+    text = (
+        F.when(value.rlike(short), date(century + number(short, 3), month(part(short, 2), [m[:3] for m in MONTHS]), number(short, 1)))
+        .when(value.rlike(iso), value)
+        .when(value.rlike(long), date(number(long, 3), month(part(long, 1), MONTHS), number(long, 2)))
+    )
+    return F.when(F.length(text) == 10, text.try_cast("date"))
+
+
+def release_year_stats(movies: DataFrame) -> DataFrame:
+    """Movies, mean rating and total gross per release year; movies without a readable date share the null year."""
+    return movies.groupBy(F.year(release_date(F.col("Release_Date"))).alias("release_year")).agg(
+        F.count(F.lit(1)).alias("n_movies"),
+        F.avg("IMDB_Rating").alias("Avg_Rating"),
+        F.sum(F.col("US_Gross") + F.col("Worldwide_Gross")).alias("Total_Gross"),
+    )
+
+
+def movie_release_year_stats(spark: SparkSession, root: str) -> DataFrame:
+    return release_year_stats(read_table(spark, root, "movies"))
+
+
+MOVIE_RELEASE_YEAR_STATS_SQL = """
+WITH m AS (
+  SELECT *, lower(trim(Release_Date, ' ')) AS d FROM movies
+), y AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(d, '[0-9]{1,2}-[a-z]{3}-[0-9]{2}') THEN
+      try_strptime(regexp_replace(d, '[0-9]{2}$', '') || CASE WHEN right(d, 2) >= '30' THEN '19' ELSE '20' END || right(d, 2), '%d-%b-%Y')
+    WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(d, '%Y-%m-%d')
+    WHEN regexp_full_match(d, '[a-z]+ [0-9]{1,2}, [0-9]{4}') THEN try_strptime(d, '%B %d, %Y')
+  END AS released FROM m
+)
+SELECT CAST(year(released) AS INTEGER) AS release_year, count(*) AS n_movies, avg(IMDB_Rating) AS Avg_Rating,
+       CAST(sum(US_Gross + Worldwide_Gross) AS BIGINT) AS Total_Gross
+FROM y GROUP BY 1
+"""

@@ -62,7 +62,7 @@ PLAYERS_BANDS_FULL_SQL = _PAIR_SELECT.format(how="FULL")
 
 def players_with_band(spark: SparkSession, root: str) -> DataFrame:
     """Players whose band exists, each player row once (a semi join on band ids)."""
-    return exists_join(_players(spark, root), _bands(spark, root), "band", "id")
+    return exists_join(_players(spark, root), _bands(spark, root), "band", "id", reduce_keys=False)
 
 
 PLAYERS_WITH_BAND_SQL = """
@@ -73,7 +73,7 @@ WHERE EXISTS (SELECT 1 FROM bands b WHERE b.id = p.band)
 
 def players_without_band(spark: SparkSession, root: str) -> DataFrame:
     """Players whose band does not exist; a null band has no match and is kept."""
-    return exists_join(_players(spark, root), _bands(spark, root), "band", "id", negate=True)
+    return exists_join(_players(spark, root), _bands(spark, root), "band", "id", negate=True, reduce_keys=False)
 
 
 PLAYERS_WITHOUT_BAND_SQL = """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import tfidf
 from tablewright.operators.ranking import top_k, top_k_per_group
-from tablewright.sources.tables import materialize, read_table, replace_table, spread
+from tablewright.sources.tables import materialize, read_table, replace_table
 from tablewright.workspace import fresh_dir, shared_root
 
 CORPUS_PREFIX = "datafiles/"
@@ -40,23 +40,21 @@ class Corpus:
         self.query = tfidf.query_terms_of(files.where(F.col("path") == QUERY_PATH))
 
     def tokens(self) -> DataFrame:
-        """Tokens of every document; a small corpus is first spread over all cores.
-
-        The spread is round-robin on purpose: term frequency then keeps its
-        own shuffle, which the document-frequency branch of the weights
-        self-join reuses, so the corpus is tokenized once.
-        """
-        return tfidf.tokenize(spread(self.docs))
+        return tfidf.tokenize(self.docs)
 
     def kept_tokens(self) -> DataFrame:
         return tfidf.remove_words(self.tokens(), self.stop_words)
 
+    def counts(self) -> DataFrame:
+        """Counts per document and term with stop words still in, so that no join moves single tokens."""
+        return tfidf.term_frequency(self.tokens())
+
     def tf(self) -> DataFrame:
-        return tfidf.term_frequency(self.kept_tokens())
+        return self.counts().join(self.stop_words, "term", "left_anti").select("path", "term", "tf")
 
     def weights(self) -> DataFrame:
         n = self.n_docs if self.n_docs is not None else tfidf.corpus_size(self.docs)
-        return tfidf.tfidf_weights(self.tf(), n)
+        return tfidf.tfidf_weights(self.counts(), n, self.stop_words)
 
     def normalized(self) -> DataFrame:
         return tfidf.normalize(self.weights())
@@ -139,7 +137,7 @@ def batch_query_top_documents(spark: SparkSession, root: str, k: int = 10) -> Da
     c = _corpus(spark, root)
     queries = c.files.where(F.col("path").startswith(QUERIES_PREFIX)).select(F.col("path").alias("query_path"), "content")
     terms = tfidf.query_terms_of(queries, key="query_path")
-    scores = tfidf.relevance_per_query(c.normalized(), terms).where(F.col("score") > 0)
+    scores = tfidf.relevance_per_query(c.normalized(), terms)
     best = top_k_per_group(scores, k, ["query_path"], [F.desc("score"), F.asc("path")])
     return best.select("query_path", "rank", "path", "score")
 

@@ -10,7 +10,7 @@ Rules shared by all readers:
 * names match exactly; extra fields are ignored; single quotes are accepted;
 * a value that does not fit its declared type is null, and the other fields
   of that record keep their values; a JSON string never fills a numeric
-  column (``"NaN"`` included) and a fraction never fills an integer column;
+  column, nor anything but a JSON string a text column (``"NaN"`` included) and a fraction never fills an integer column;
 * a line that is not one JSON object gives a row of nulls.
 
 A line is *bad* when it is not one JSON object (``malformed``) or holds a
@@ -20,9 +20,11 @@ extra fields are not bad.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 # Name of the struct field that holds the raw text of a record that failed to parse.
 CORRUPT = "_corrupt_record"
@@ -58,6 +60,29 @@ def non_blank(line: Column | str) -> Column:
     return ~line.rlike(BLANK_LINE)
 
 
+def one_object(value: str) -> Column:
+    """Whether the line is one JSON value and nothing else: the only element of an array and the only member of an object."""
+    line = F.col(value)
+    element = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"x":'), line, F.lit("}")))) == 1
+    return F.coalesce(element & member, F.lit(False))
+
+
+def parse_line(value: str, struct: StructType) -> tuple[Column, Column]:
+    """The line's fields as a struct (nulls where a value does not fit), and whether every text field holds text."""
+    # An inferred schema may name the corrupt-record field itself.
+    struct = StructType([f for f in struct.fields if f.name != CORRUPT])
+    text = [f.name for f in struct.fields if isinstance(f.dataType, StringType)]
+    parsed = F.from_json(F.col(value), _with_corrupt(struct), _OPTIONS)
+    if not text:
+        return parsed, F.lit(True)
+    kinds = F.from_json(F.col(value), StructType([StructField(name, VariantType(), True) for name in text]), _OPTIONS)
+    is_text = {name: F.coalesce(F.schema_of_variant(kinds[name]).isin("STRING", "VOID"), F.lit(True)) for name in text}
+    fields = [F.when(is_text[f.name], parsed[f.name]).alias(f.name) if f.name in is_text else parsed[f.name].alias(f.name) for f in struct.fields]
+    fits = functools.reduce(lambda a, b: a & b, is_text.values())
+    return F.when(parsed.isNotNull(), F.struct(*fields, parsed[CORRUPT].alias(CORRUPT))), fits
+
+
 def parse_records(lines: DataFrame, schema: StructType | str, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Parse every non-blank line into the schema's columns plus ``_bad`` and ``_reason``.
 
@@ -69,11 +94,12 @@ def parse_records(lines: DataFrame, schema: StructType | str, value: str = "valu
     """
     struct = _as_struct(schema)
     keep = keep or []
-    parsed = F.from_json(F.col(value), _with_corrupt(struct), _OPTIONS)
+    parsed, fits = parse_line(value, struct)
     as_text = F.from_json(F.col(value), _all_text(struct), _OPTIONS)
-    rows = lines.where(non_blank(value)).select(*keep, F.col(value), parsed.alias("_parsed"))
-    bad = F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT}").isNotNull()
-    reason = F.when(bad, F.when(as_text[CORRUPT].isNotNull(), F.lit("malformed")).otherwise(F.lit("type")))
+    single = one_object(value)
+    rows = lines.where(non_blank(value)).select(*keep, F.col(value), F.when(single, parsed).alias("_parsed"), fits.alias("_fits"))
+    bad = F.col("_parsed").isNull() | F.col(f"_parsed.{CORRUPT}").isNotNull() | ~F.col("_fits")
+    reason = F.when(bad, F.when(~single | as_text[CORRUPT].isNotNull(), F.lit("malformed")).otherwise(F.lit("type")))
     fields = [F.col("_parsed")[f.name].alias(f.name) for f in struct.fields]
     return rows.select(*keep, F.col(value), *fields, bad.alias("_bad"), reason.alias("_reason"))
 
@@ -82,8 +108,8 @@ def read_records(lines: DataFrame, schema: StructType | str, value: str = "value
     """Permissive read: one row per non-blank line, nulls where a value does not fit."""
     struct = _as_struct(schema)
     keep = keep or []
-    parsed = F.from_json(F.col(value), struct, _OPTIONS)
-    rows = lines.where(non_blank(value)).select(*keep, parsed.alias("_parsed"))
+    parsed, _ = parse_line(value, struct)
+    rows = lines.where(non_blank(value)).select(*keep, F.when(one_object(value), parsed).alias("_parsed"))
     return rows.select(*keep, *[F.col("_parsed")[f.name].alias(f.name) for f in struct.fields])
 
 

@@ -42,10 +42,8 @@ def replace_table(df: DataFrame, location: str, table: str | None = None) -> Dat
     """Write ``df`` to the new folder ``location`` and return the stored rows.
 
     With ``table``, the catalog table of that name is re-pointed at the new
-    folder (an external table: dropping the old definition keeps its files),
-    so a rebuild replaces what readers of the name see in one step.  A
-    managed table of that name is refused, since dropping it would delete
-    its files.
+    folder by changing its location, so readers of the name see either the
+    old rows or the new ones.  A managed table of that name is refused.
     """
     spark = df.sparkSession
     df.write.mode("errorifexists").parquet(location)
@@ -55,42 +53,13 @@ def replace_table(df: DataFrame, location: str, table: str | None = None) -> Dat
         kind = spark.catalog.getTable(table).tableType
         if kind != "EXTERNAL":
             raise ValueError(f"{table} is a {kind.lower()} table; only an external table is re-pointed")
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=location, source="parquet")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=location, source="parquet")
     return spark.table(table)
 
 
-# Inputs read in at most this many splits count as small for :func:`spread`.
-SMALL_INPUT_SPLITS = 4
-
-
-def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy per-row work.
-
-    An input stored in one or a few files (at most ``SMALL_INPUT_SPLITS``
-    splits) would otherwise tokenize or match on a single core while the
-    others idle; it is repartitioned to the session's default parallelism,
-    by hash of ``keys`` when given (so later groupings on those keys need no
-    further shuffle), else round-robin.  Any larger input is returned as it
-    is: its file splits already spread the work, and it is never shuffled
-    just for this.
-
-    Filters above the result are pushed below the repartition by the
-    optimizer, so this helps work done in generators, aggregates and
-    projections, not work done inside a filter.
-    """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the plan's partitions (Spark
-        # Connect) keep the input as it is.
-        return df
-    if splits > SMALL_INPUT_SPLITS or splits >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
 def materialize(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` once to the new folder ``folder`` and return the stored rows.
 

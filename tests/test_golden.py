@@ -5,30 +5,35 @@ import pytest
 from tablewright.operators import tfidf
 from tablewright.operators.nearest import assign_nearest
 from tablewright.plans import music
+from tablewright.plans.geo import catchments
 from tablewright.plans.relevance import Corpus
 
 
 @pytest.fixture(scope="module")
 def band_tables(spark):
+    # Made-up: two players share a band, one has none, one names a band that does not exist, and two bands are empty.
     players = spark.createDataFrame(
-        [(0, "p0", [0], 0), (1, "p1", [1], 1), (2, "p2", [1, 5], 2), (3, "p3", [3], 3)],
+        [(11, "Ada", [70, 71], 500), (12, "Ben", [], 500), (13, "Cleo", [71, 71, 99], 520), (14, "Dov", None, None), (15, "Eli", [72], 999)],
         "id bigint, name string, guitars array<bigint>, band bigint",
     )
     bands = spark.createDataFrame(
-        [(0, "b0", "h0", 1990), (1, "b1", "h1", 1991), (3, "b3", "h3", 1993), (4, "b4", "h4", 1994)],
+        [(500, "Tin Lanterns", "Oslo", 2004), (510, "Quiet Ferry", None, 2011), (520, "Maple Static", "Lyon", None), (530, "Nine Kites", "Cork", 2019)],
         "id bigint, name string, hometown string, year bigint",
     )
-    guitars = spark.createDataFrame(
-        [(g, f"m{g}", "make", "Electric") for g in (0, 1, 2, 3, 5)], "id bigint, model string, make string, guitarType string"
-    )
+    guitars = spark.createDataFrame([(g, f"model {g}", "maker", "Acoustic") for g in (70, 71, 72, 73)], "id bigint, model string, make string, guitarType string")
     return players, bands, guitars
 
 
+MATCHED = {(11, 500), (12, 500), (13, 520)}
+LONE_PLAYERS = {(14, None), (15, None)}
+LONE_BANDS = {(None, 510), (None, 530)}
+
+
 @pytest.mark.parametrize("how,pairs", [
-    ("inner", {(0, 0), (1, 1), (3, 3)}),
-    ("left_outer", {(0, 0), (1, 1), (3, 3), (2, None)}),
-    ("right_outer", {(0, 0), (1, 1), (3, 3), (None, 4)}),
-    ("full_outer", {(0, 0), (1, 1), (3, 3), (2, None), (None, 4)}),
+    ("inner", MATCHED),
+    ("left_outer", MATCHED | LONE_PLAYERS),
+    ("right_outer", MATCHED | LONE_BANDS),
+    ("full_outer", MATCHED | LONE_PLAYERS | LONE_BANDS),
 ])
 def test_join_kinds(band_tables, how, pairs):
     players, bands, _ = band_tables
@@ -39,7 +44,7 @@ def test_join_kinds(band_tables, how, pairs):
 def test_array_join(band_tables):
     players, _, guitars = band_tables
     rows = music.player_guitar_pairs(players, guitars).collect()
-    assert sorted((r.id, r.guitarID) for r in rows) == [(0, 0), (1, 1), (2, 1), (2, 5), (3, 3)]
+    assert sorted((r.id, r.guitarID) for r in rows) == [(11, 70), (11, 71), (13, 71), (15, 72)]
 
 
 def _files(spark, docs):
@@ -80,7 +85,23 @@ def test_query_terms_keep_punctuation_and_empty_pieces(spark):
 
 
 def test_nearest_golden(spark):
-    points = spark.createDataFrame([("c1", 1.0, 2.5), ("c2", 4.8, 1.3), ("c3", 4.7, 1.2), ("c4", 1.1, 2.3)], "id string, lat double, long double")
-    sites = spark.createDataFrame([("m1", 1.2, 2.4), ("u1", 4.6, 1.1), ("SG1", 3.5, 2.0)], "site_id string, lat double, long double")
-    got = {r.id: (r.site_id, round(r.distance, 6)) for r in assign_nearest(points, sites).collect()}
-    assert got == {"c1": ("m1", 0.223607), "c2": ("u1", 0.282843), "c3": ("u1", 0.141421), "c4": ("m1", 0.141421)}
+    # Made-up map: right triangles with whole sides, and coordinates that are no place at all.
+    nan, far = float("nan"), float("inf")
+    points = spark.createDataFrame([("a", 3.0, 4.0), ("b", 20.0, 11.0), ("c", 5000.0, 0.0), ("d", nan, 1.0), ("e", far, 1.0)], "id string, lat double, long double")
+    sites = spark.createDataFrame([("north", 0.0, 0.0), ("south", 15.0, 23.0), (None, nan, 2.0)], "site_id string, lat double, long double")
+    got = {r.id: (r.site_id, r.distance) for r in assign_nearest(points, sites).collect()}
+    assert got.pop("c")[0] == "south"
+    assert got == {"a": ("north", 5.0), "b": ("south", 13.0), "d": (None, None), "e": (None, None)}
+
+
+def test_points_of_a_site_without_id_are_counted(spark):
+    points = spark.createDataFrame([("a", 1.0, 0.0), ("b", 0.0, 2.0), ("c", 90.0, 90.0)], "id string, lat double, long double")
+    sites = spark.createDataFrame([(None, 0.0, 0.0), ("x", 90.0, 91.0)], "site_id string, lat double, long double")
+    got = {r.site_id: (r.n_points, r.avg_distance) for r in catchments(assign_nearest(points, sites), sites).collect()}
+    assert got == {None: (2, 1.5), "x": (1, 1.0)}
+
+
+def test_small_scores_are_kept(spark):
+    weights = spark.createDataFrame([("d", "t", 1e-14)], "path string, term string, nweight double")
+    query = spark.createDataFrame([("q", "t")], "query_path string, term string")
+    assert [r.path for r in tfidf.relevance_per_query(weights, query).collect()] == ["d"]
