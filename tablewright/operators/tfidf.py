@@ -69,6 +69,14 @@ def remove_words(tokens: DataFrame, words: DataFrame) -> DataFrame:
     its size is measured."""
     return tokens.join(words.select("term"), "term", "left_anti").select("path", "position", "term")
 
+def without_words(terms: DataFrame, words: DataFrame) -> DataFrame:
+    """Rows of an aggregated term table whose term is not among the distinct ``words``.
+
+    An outer join with a filter, because the optimizer moves an anti join
+    below the aggregate, where it would have to move every single token."""
+    marked = terms.join(words.select("term", F.lit(True).alias("is_word")), "term", "left_outer")
+    return marked.where(F.col("is_word").isNull()).drop("is_word")
+
 def term_frequency(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("path", "term").agg(F.count(F.lit(1)).alias("tf"))
 
@@ -89,7 +97,7 @@ def tfidf_weights(tf: DataFrame, n_docs: Column | int, stop_words: DataFrame) ->
     ``stop_words`` are dropped from the table of one row per term, and so
     from the result, before it meets the counts."""
     n = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
-    joined = tf.join(document_frequency(tf).join(stop_words.select("term"), "term", "left_anti"), "term")
+    joined = tf.join(without_words(document_frequency(tf), stop_words), "term")
     idf = F.ln(n.cast("double") / F.col("df"))
     return joined.select("path", "term", ((F.lit(1.0) + F.ln(F.col("tf"))) * idf).alias("weight"), idf.alias("idf"))
 

@@ -50,7 +50,7 @@ class Corpus:
         return tfidf.term_frequency(self.tokens())
 
     def tf(self) -> DataFrame:
-        return self.counts().join(self.stop_words, "term", "left_anti").select("path", "term", "tf")
+        return tfidf.without_words(self.counts(), self.stop_words).select("path", "term", "tf")
 
     def weights(self) -> DataFrame:
         n = self.n_docs if self.n_docs is not None else tfidf.corpus_size(self.docs)
