@@ -12,7 +12,7 @@ from tablewright.sources.tables import materialize
 from tablewright.workspace import fresh_dir
 
 #: Text handled at once inside a task, in bytes; a longer single text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Scratch:
