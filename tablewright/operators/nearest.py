@@ -1,43 +1,45 @@
 """Exact nearest-site assignment on the plane, without a cross join.
 
-Sites are bucketed into square grid cells; each site is copied into its own
-cell and the eight around it, and points join the copies on their own cell.
-For a point in cell ``c`` the candidates are then all sites in the 3x3 block
-around ``c``, and any site outside that block is at least one cell width
-``s`` away.  So the best candidate is the true nearest site whenever its
-distance is below ``s``.  Points that are not settled this way (no candidate,
-or best distance >= ``s``) are tried again with cells four times wider, until
-every point is settled.  The first cell width is set from the site count and
-extent so that a cell holds a fraction of a site on average, then halved
-until the densest cell holds at most ``DENSE_CELL`` distinct site positions;
-dense clusters therefore settle at the first level with few candidates
-each, and only sparse outskirts climb to wider cells.
+Sites are bucketed into square grid cells, narrow enough that no cell holds
+more than ``DENSE_CELL`` site positions.  Each site is copied into its own cell
+and the eight around it, and points join the copies on their own cell.  Any
+site outside that 3x3 block is at least one cell width away, so the best
+candidate is the true nearest site whenever it is nearer than that.
+
+The other points lie far from all sites.  For them the occupied cells are
+merged 4x4 into wider ones until a few remain.  From there the search goes
+down again level by level: of the cells that a point still considers, it keeps
+those whose nearest possible site is no farther than the farthest possible
+site of any other.  Only cells on the side facing the point remain, and only
+their sites are compared with it.
 
 Every level is an equi-join on the cell key (hot cells are split by AQE's
-skew handling) followed by a per-point aggregate with map-side combine.  The
-result of each level is stored as a Parquet table in a new folder under the
-session's shared work folder, so the next level does not recompute the
-earlier ones and a lost executor costs at most one level.  Identical point rows are merged up front and expanded
-again at the end, so every input row gets exactly one output row.
+skew handling).  Each level is stored as a Parquet table in a new folder under
+the session's shared work folder, so the next level does not recompute the
+earlier ones and a lost executor costs at most one level.  Identical point
+rows are merged up front and expanded again at the end, so every input row
+gets exactly one output row.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.sources.tables import materialize
 from tablewright.workspace import fresh_dir
 
-# Width ratio between successive grid levels.
-GROWTH = 4.0
-# Most distinct site positions wanted in one cell of the first level, and the
-# most halvings of the first width tried to get there.
+# Most distinct site positions in one cell, and the halvings of the cell width
+# that one pass over the sites tries to get there.
 DENSE_CELL = 64
-MAX_REFINE = 12
+HALVINGS = 12
+# Narrowest cell as a share of the largest coordinate: still wide enough that
+# rounding moves no site by a noticeable part of a cell.
+FINEST = 2.0 ** -45
+# Occupied cells at which merging them stops.
+TOP_CELLS = 16
 
 
 def planar_distance(lat1, long1, lat2, long2):
@@ -52,35 +54,33 @@ def _is_finite(name: str):
     return F.coalesce(~F.isnan(value) & (F.abs(value) < float("inf")), F.lit(False))
 
 
-def _start_width(sites: DataFrame) -> float | None:
-    """First cell width: about two cells per site over the sites' bounding box."""
+def cell_width(sites: DataFrame) -> float | None:
+    """Width of the cells, or None without sites.
+
+    It starts at about two cells per site over the sites' bounding box and is
+    halved until no cell holds more than ``DENSE_CELL`` sites, or until it is
+    near the precision of the coordinates.
+    """
     row = sites.agg(
         F.count(F.lit(1)).alias("n"),
         (F.max("lat") - F.min("lat")).alias("h"),
         (F.max("long") - F.min("long")).alias("w"),
+        F.max(F.greatest(F.abs("lat"), F.abs("long"))).alias("largest"),
     ).first()
     if not row or not row["n"]:
         return None
-    h, w = float(row["h"]), float(row["w"])
-    span = max(h, w) or 1.0
-    area = max(h, span * 1e-6) * max(w, span * 1e-6)
-    return math.sqrt(area / row["n"]) / 2.0
-
-
-def _refined_width(sites: DataFrame, width: float) -> float:
-    """Halve the first width until no cell holds more than ``DENSE_CELL`` sites.
-
-    One aggregate over the sites counts, for every candidate width, the sites
-    of its densest cell.  A hot spot holding a large share of the sites then
-    gets cells small enough that points inside it meet few candidates, while
-    spread-out data keeps the first width.
-    """
-    halvings = F.explode(F.array(*[F.lit(k) for k in range(MAX_REFINE + 1)])).alias("k")
-    scaled = sites.select(halvings, "lat", "long").withColumn("w", F.lit(width) / F.pow(F.lit(2.0), F.col("k")))
-    cells = scaled.groupBy("k", F.floor(F.col("lat") / F.col("w")), F.floor(F.col("long") / F.col("w"))).count()
-    densest = {r["k"]: r["m"] for r in cells.groupBy("k").agg(F.max("count").alias("m")).collect()}
-    k = next((k for k in range(MAX_REFINE + 1) if densest.get(k, 0) <= DENSE_CELL), MAX_REFINE)
-    return width / (2.0 ** k)
+    span = max(row["h"], row["w"]) or 1.0
+    finest = row["largest"] * FINEST
+    width = max(math.sqrt(max(row["h"], span * 1e-6)) * math.sqrt(max(row["w"], span * 1e-6) / row["n"]) / 2.0, finest)
+    while True:
+        halvings = F.explode(F.array(*[F.lit(k) for k in range(HALVINGS + 1)])).alias("k")
+        scaled = sites.select(halvings, "lat", "long").withColumn("w", F.lit(width) / F.pow(F.lit(2.0), F.col("k")))
+        cells = scaled.groupBy("k", F.floor(F.col("lat") / F.col("w")), F.floor(F.col("long") / F.col("w"))).count()
+        densest = {r["k"]: r["m"] for r in cells.groupBy("k").agg(F.max("count").alias("m")).collect()}
+        for k in range(HALVINGS + 1):
+            if densest[k] <= DENSE_CELL or width / 2.0 ** k <= finest:
+                return max(width / 2.0 ** k, finest)
+        width /= 2.0 ** HALVINGS
 
 
 def _site_copies(sites: DataFrame, width: float) -> DataFrame:
@@ -100,11 +100,65 @@ def _level(pending: DataFrame, sites: DataFrame, width: float) -> DataFrame:
     d = planar_distance(F.col("lat"), F.col("long"), F.col("s_lat"), F.col("s_long"))
     best_struct = F.when(F.col("s_lat").isNotNull(), F.struct(d.alias("distance"), F.col("site_id").alias("site_id")))
     best = cand.groupBy("id", "lat", "long", "mult").agg(F.min(best_struct).alias("best"))
-    settled = F.col("best").isNotNull() & (F.col("best.distance") < F.lit(width))
+    # A tenth of the width is left for rounding in the cell numbers.
+    settled = F.col("best").isNotNull() & (F.col("best.distance") < F.lit(0.9 * width))
     return best.select("id", "lat", "long", "mult", F.col("best.site_id").alias("site_id"),
                        F.col("best.distance").alias("distance"), settled.alias("settled"))
 
 
+def _boxes(cells: DataFrame) -> DataFrame:
+    """Occupied cells with the smallest box around their sites."""
+    return cells.groupBy("cx", "cy").agg(
+        F.min("lat_from").alias("lat_from"), F.max("lat_to").alias("lat_to"),
+        F.min("long_from").alias("long_from"), F.max("long_to").alias("long_to"),
+    )
+
+
+def facing_cells(points: DataFrame, sites: DataFrame, width: float, work: str) -> DataFrame:
+    """Every point with the cells ``cx, cy`` that can hold its nearest site.
+
+    ``points`` has ``id, lat, long, mult`` with no repeated rows; levels are
+    stored below the folder ``work``.
+    """
+    single = sites.select(
+        F.floor(F.col("lat") / width).alias("cx"), F.floor(F.col("long") / width).alias("cy"),
+        F.col("lat").alias("lat_from"), F.col("lat").alias("lat_to"), F.col("long").alias("long_from"), F.col("long").alias("long_to"),
+    )
+    levels = [materialize(_boxes(single), f"{work}/cells-0")]
+    while len(top := levels[-1].select("cx", "cy").take(TOP_CELLS + 1)) > TOP_CELLS:
+        wider = levels[-1].withColumns({"cx": F.shiftright("cx", 2), "cy": F.shiftright("cy", 2)})
+        levels.append(materialize(_boxes(wider), f"{work}/cells-{len(levels)}"))
+
+    start = F.array(*[F.struct(F.lit(r.cx).cast("long").alias("cx"), F.lit(r.cy).cast("long").alias("cy")) for r in top])
+    found = points.select("id", "lat", "long", "mult", F.inline(start))
+    # Rounding keeps the order of differences, squares and sums, so no bound cuts off a nearest site.
+    nearest = [F.greatest(F.col(f"{c}_from") - F.col(c), F.col(c) - F.col(f"{c}_to"), F.lit(0.0)) for c in ("lat", "long")]
+    farthest = [F.greatest(F.abs(F.col(f"{c}_from") - F.col(c)), F.abs(F.col(c) - F.col(f"{c}_to"))) for c in ("lat", "long")]
+    by_point = Window.partitionBy("id", "lat", "long")
+    for k in reversed(range(len(levels) - 1)):
+        inner = levels[k].withColumnsRenamed({"cx": "x", "cy": "y"}).withColumns({"cx": F.shiftright("x", 2), "cy": F.shiftright("y", 2)})
+        bounds = found.join(inner, ["cx", "cy"]).select(
+            "id", "lat", "long", "mult", F.col("x").alias("cx"), F.col("y").alias("cy"),
+            F.sqrt(nearest[0] * nearest[0] + nearest[1] * nearest[1]).alias("at_least"),
+            F.sqrt(farthest[0] * farthest[0] + farthest[1] * farthest[1]).alias("at_most"),
+        )
+        open_ = bounds.withColumn("bound", F.min("at_most").over(by_point)).where("at_least <= bound")
+        found = materialize(open_.select("id", "lat", "long", "mult", "cx", "cy"), f"{work}/facing-{k}")
+    return found
+
+
+def _nearest_far(points: DataFrame, sites: DataFrame, width: float, work: str) -> DataFrame:
+    """The nearest site of points that lie far from all sites."""
+    celled = sites.select(
+        "site_id", F.col("lat").alias("s_lat"), F.col("long").alias("s_long"),
+        F.floor(F.col("lat") / width).alias("cx"), F.floor(F.col("long") / width).alias("cy"),
+    )
+    pairs = facing_cells(points, sites, width, work).join(celled, ["cx", "cy"])
+    d = planar_distance(F.col("lat"), F.col("long"), F.col("s_lat"), F.col("s_long"))
+    best = pairs.groupBy("id", "lat", "long", "mult").agg(F.min(F.struct(d.alias("distance"), "site_id")).alias("best"))
+    return best.select("id", "lat", "long", "mult", "best.site_id", "best.distance")
+
+
 def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
     """``(id, lat, long, site_id, distance)``: one row per point row.
 
@@ -129,11 +183,10 @@ def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
     points = points.select("id", "lat", "long")
     unplaced = points.where(~placed).select("id", "lat", "long", F.lit(None).cast("string").alias("site_id"),
                                            F.lit(None).cast("double").alias("distance"))
-    width = _start_width(sites)
+    width = cell_width(sites)
     if width is None:
         return points.select("id", "lat", "long", F.lit(None).cast("string").alias("site_id"),
                              F.lit(None).cast("double").alias("distance"))
-    width = _refined_width(sites, width)
     # Merged point rows are spread evenly over a fixed number of tasks: each
     # point expands into its candidate pairs after this, so a shuffle that is
     # small in bytes must still not be coalesced into a few tasks.
@@ -146,18 +199,11 @@ def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("mult"))
         .repartition(parallelism)
     )
-    settled_parts = []
-    # Every finite point is settled once the cells are wider than its distance to the nearest site.
-    for level in itertools.count():
-        result = materialize(_level(pending, sites, width), f"{work}/level-{level}")
-        settled_parts.append(result.where("settled"))
-        pending = result.where(~F.col("settled")).select("id", "lat", "long", "mult")
-        if pending.isEmpty():
-            break
-        width *= GROWTH
-    settled = settled_parts[0]
-    for part in settled_parts[1:]:
-        settled = settled.unionByName(part)
+    near = materialize(_level(pending, sites, width), f"{work}/near")
+    settled = near.where("settled").drop("settled")
+    far = near.where("not settled").select("id", "lat", "long", "mult")
+    if not far.isEmpty():
+        settled = settled.unionByName(_nearest_far(far, sites, width, work))
     expanded = settled.select("id", "lat", "long", "site_id", "distance",
                               F.explode(F.array_repeat(F.lit(0), F.col("mult").cast("int"))).alias("_copy"))
     return expanded.drop("_copy").unionByName(unplaced)

@@ -4,8 +4,9 @@ import math
 import random
 from collections import Counter
 
-from tablewright.operators.nearest import assign_nearest
+from tablewright.operators.nearest import assign_nearest, cell_width, facing_cells
 from tablewright.plans import geo
+from tablewright.workspace import fresh_dir
 
 
 def brute(points, sites):
@@ -79,3 +80,23 @@ def test_hot_spot_of_identical_and_packed_sites(spark):
     points = [(f"p{i}", 10.0 + rng.gauss(0, 1e-3), 10.0 + rng.gauss(0, 1e-3)) for i in range(300)]
     points += [(f"q{i}", rng.uniform(0, 100), rng.uniform(0, 100)) for i in range(300)]
     assert run(spark, points, sites) == brute(points, sites)
+
+
+def test_far_points_meet_few_sites(spark):
+    rng = random.Random(11)
+    sites = [(f"s{i:04d}", rng.uniform(0, 10), rng.uniform(0, 10)) for i in range(2000)]
+    points = [(f"p{i}", 100 + rng.uniform(0, 10), -100 + rng.uniform(0, 10)) for i in range(1000)]
+    assert run(spark, points, sites) == brute(points, sites)
+    s = spark.createDataFrame(sites, "site_id string, lat double, long double")
+    p = spark.createDataFrame([(*row, 1) for row in points], "id string, lat double, long double, mult long")
+    width = cell_width(s)
+    assert facing_cells(p, s, width, fresh_dir(spark, "facing")).count() < 10 * len(points)
+
+
+def test_cells_shrink_until_a_dense_cluster_is_split(spark):
+    # A cluster a billionth of the map wide, and one site far away from it.
+    rng = random.Random(5)
+    sites = [(f"c{i:03d}", 1 + rng.uniform(0, 1e-6), 1 + rng.uniform(0, 1e-6)) for i in range(500)] + [("away", 1000.0, 1000.0)]
+    points = [(f"p{i}", 1 + rng.uniform(0, 1e-6), 1 + rng.uniform(0, 1e-6)) for i in range(200)] + [("q", 600.0, 700.0), ("r", -5.0, 1.0)]
+    assert cell_width(spark.createDataFrame(sites, "site_id string, lat double, long double")) < 1e-6
+    assert run(spark, points, sites) == brute(points, sites)
