@@ -8,7 +8,9 @@ Tables flow as long, sparse rows rather than per-document maps:
   frequency, never a window over ``term`` (a common term would become one
   huge window partition);
 * weights ``(path, term, weight, idf)`` - term frequency joined to document
-  frequency on ``term``; AQE splits hot terms if the join is sort-merge;
+  frequency on ``term``; adaptive execution splits hot terms;
+* scores - one ``groupBy`` over the weights by ``path``, which sums the norm and
+  the matches with the query together;
 * normalised weights - weights divided by the document's Euclidean norm,
   computed with a window over ``path`` (one document's terms per group).
 
@@ -81,25 +83,44 @@ def term_frequency(tokens: DataFrame) -> DataFrame:
     return tokens.groupBy("path", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 def document_frequency(tf: DataFrame) -> DataFrame:
-    """Documents per term.  Counting rows with ``tf > 0`` (every row) keeps ``tf``
-    in use, so column pruning leaves this branch's copy of the term-frequency
-    aggregate identical to the one it is joined back to, and Spark reuses that
-    shuffle instead of tokenizing the corpus a second time."""
-    return tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
+    """Documents per term."""
+    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+
+def term_table(tf: DataFrame, stop_words: DataFrame, query: DataFrame | None = None) -> DataFrame:
+    """``(term, df, in_query)``: documents per term without the ``stop_words``, and whether ``query`` has the term.
+
+    Both word lists are counted in as flagged rows, so no join is needed.
+    Summing ``tf > 0`` (true in every row) keeps ``tf`` in use: this copy of the
+    term-frequency aggregate then stays identical to the one it is joined
+    back to, and Spark tokenizes the corpus once.
+
+    Grouping by the length too changes no group, but leaves the rows dealt
+    by another key than ``term``.  A join on ``term`` then shuffles both of its
+    sides, and only such a join can be split at a hot term.
+    """
+    def flagged(words: DataFrame, counted: Column, stop: bool, asked: bool) -> DataFrame:
+        return words.select("term", counted.cast("long").alias("n"), F.lit(stop).alias("stop"), F.lit(asked).alias("asked"))
+
+    rows = flagged(tf, F.col("tf") > 0, False, False).unionByName(flagged(stop_words, F.lit(0), True, False))
+    if query is not None:
+        rows = rows.unionByName(flagged(query, F.lit(0), False, True))
+    terms = rows.groupBy(F.length("term").alias("n_chars"), "term").agg(
+        F.sum("n").alias("df"), F.max("stop").alias("stop"), F.max("asked").alias("in_query"))
+    return terms.where("df > 0 and not stop").select("term", "df", "in_query")
 
 def corpus_size(docs: DataFrame) -> Column:
     """Number of documents, as a scalar subquery evaluated once per query."""
     return docs.select(F.count(F.lit(1))).scalar()
 
-def tfidf_weights(tf: DataFrame, n_docs: Column | int, stop_words: DataFrame) -> DataFrame:
+def tfidf_weights(tf: DataFrame, n_docs: Column | int, terms: DataFrame) -> DataFrame:
     """``(path, term, weight, idf)`` with ``weight = (1 + ln tf) * ln(N / df)``, no smoothing.
 
-    ``stop_words`` are dropped from the table of one row per term, and so
-    from the result, before it meets the counts."""
+    ``terms`` is a :func:`term_table`; terms missing there are dropped, and its
+    further columns are added."""
     n = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
-    joined = tf.join(without_words(document_frequency(tf), stop_words), "term")
     idf = F.ln(n.cast("double") / F.col("df"))
-    return joined.select("path", "term", ((F.lit(1.0) + F.ln(F.col("tf"))) * idf).alias("weight"), idf.alias("idf"))
+    further = [c for c in terms.columns if c not in ("term", "df")]
+    return tf.join(terms, "term").select("path", "term", ((F.lit(1.0) + F.ln(F.col("tf"))) * idf).alias("weight"), idf.alias("idf"), *further)
 
 def normalize(weights: DataFrame) -> DataFrame:
     """Adds ``norm`` (the document's Euclidean norm) and ``nweight`` (weight / norm,
@@ -112,38 +133,39 @@ def normalize(weights: DataFrame) -> DataFrame:
 def _rounded(score: Column) -> Column:
     return F.round(score, SCORE_DIGITS)
 
-def relevance(normalized: DataFrame, query: DataFrame, docs: DataFrame, idf_query: bool = False) -> DataFrame:
-    """``(path, score)`` for every document in ``docs``; ``query`` holds distinct terms.
+def relevance(weights: DataFrame, docs: DataFrame, idf_query: bool = False) -> DataFrame:
+    """``(path, score)`` for every document in ``docs``; ``in_query`` marks the weights of query terms.
 
     With ``M`` the document's terms that are query terms, the score is
-    ``sqrt(sum_M w^2 / sum_d w^2)``, which equals ``sqrt(sum_M nweight^2)``.
-    With ``idf_query`` the query vector holds idf values and the score is
-    ``sum_M w*idf / (|w| * sqrt(sum_M idf^2))``.  Documents without matches
-    or without terms score 0.  Documents are added as zero rows to the one
-    aggregation by path, so no join back to the document list is needed.
+    ``sqrt(sum_M w^2 / sum_d w^2)``.  With ``idf_query`` the query vector holds
+    idf values and the score is ``sum_M w*idf / (|w| * sqrt(sum_M idf^2))``.
+    Documents without matches or without terms score 0.  Documents are added
+    as zero rows to the one aggregation by path, which sums norms and matches
+    at once.
     """
-    matched = normalized.join(query.select("term"), "term").select("path", "nweight", "idf")
-    empty = docs.select(F.col("path"), F.lit(0.0).alias("nweight"), F.lit(None).cast("double").alias("idf"))
-    rows = matched.unionByName(empty)
-    if idf_query:
-        agg = rows.groupBy("path").agg(
-            F.sum(F.col("nweight") * F.col("idf")).alias("num"),
-            F.sum(F.col("idf") * F.col("idf")).alias("q"),
-        )
-        score = F.when((F.col("q") > 0) & (F.col("num") != 0), F.col("num") / F.sqrt("q")).otherwise(F.lit(0.0))
-    else:
-        agg = rows.groupBy("path").agg(F.sum(F.col("nweight") * F.col("nweight")).alias("num"))
-        score = F.when(F.col("num") > 0, F.sqrt("num")).otherwise(F.lit(0.0))
-    return agg.select("path", _rounded(score).alias("score"))
+    no = F.lit(0.0)
+    empty = docs.select("path", no.alias("weight"), no.alias("idf"), F.lit(False).alias("in_query"))
+    matched = lambda value: F.sum(F.when(F.col("in_query"), value).otherwise(no))
+    w, idf = F.col("weight"), F.col("idf")
+    agg = weights.select("path", "weight", "idf", "in_query").unionByName(empty).groupBy("path").agg(
+        F.sum(w * w).alias("norm2"), matched(w * (idf if idf_query else w)).alias("num"), matched(idf * idf).alias("query2"))
+    score = F.col("num") / F.sqrt(F.col("norm2") * F.col("query2")) if idf_query else F.sqrt(F.col("num") / F.col("norm2"))
+    return agg.select("path", _rounded(F.when(F.col("num") > 0, score).otherwise(no)).alias("score"))
 
 def ranked(scores: DataFrame) -> DataFrame:
     return scores.orderBy(F.desc("score"), F.asc("path"))
 
-def relevance_per_query(normalized: DataFrame, query_terms: DataFrame, key: str = "query_path") -> DataFrame:
-    """``(key, path, score)`` for every (query, document) with a score above 0 before rounding."""
-    matched = normalized.join(query_terms.select(key, "term"), "term")
-    agg = matched.groupBy(key, "path").agg(F.sum(F.col("nweight") * F.col("nweight")).alias("num"))
-    return agg.where(F.col("num") > 0).select(key, "path", _rounded(F.sqrt("num")).alias("score"))
+def relevance_per_query(matched: DataFrame, norms: DataFrame, key: str = "query_path") -> DataFrame:
+    """``(key, path, score)`` for every (query, document) with a score above 0 before rounding.
+
+    ``matched`` has the weights of each query's terms as ``(key, path, weight)``,
+    ``norms`` the squared norm of every document as ``(path, norm2)``.
+    """
+    agg = matched.groupBy(key, "path").agg(F.sum(F.col("weight") * F.col("weight")).alias("num"))
+    return agg.where("num > 0").join(norms, "path").select(key, "path", _rounded(F.sqrt(F.col("num") / F.col("norm2"))).alias("score"))
+
+def squared_norms(weights: DataFrame) -> DataFrame:
+    return weights.groupBy("path").agg(F.sum(F.col("weight") * F.col("weight")).alias("norm2"))
 
 def pair_cosine(weights: DataFrame, docs: DataFrame, reference: str) -> DataFrame:
     """``(path, dot, norm_x, norm_y, cosine)`` of every document's weight vector

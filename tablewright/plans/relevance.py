@@ -53,8 +53,12 @@ class Corpus:
         return tfidf.without_words(self.counts(), self.stop_words).select("path", "term", "tf")
 
     def weights(self) -> DataFrame:
+        """Weights of all terms; ``in_query`` marks those of the query."""
+        return self.weights_of(tfidf.term_table(self.counts(), self.stop_words, self.query))
+
+    def weights_of(self, terms: DataFrame) -> DataFrame:
         n = self.n_docs if self.n_docs is not None else tfidf.corpus_size(self.docs)
-        return tfidf.tfidf_weights(self.counts(), n, self.stop_words)
+        return tfidf.tfidf_weights(self.counts(), n, terms)
 
     def normalized(self) -> DataFrame:
         return tfidf.normalize(self.weights())
@@ -99,17 +103,17 @@ def tfidf_normalized(spark: SparkSession, root: str) -> DataFrame:
 
 def document_relevance_ranking(spark: SparkSession, root: str) -> DataFrame:
     c = _corpus(spark, root)
-    return tfidf.ranked(tfidf.relevance(c.normalized(), c.query, c.docs))
+    return tfidf.ranked(tfidf.relevance(c.weights(), c.docs))
 
 
 def document_relevance_idf(spark: SparkSession, root: str) -> DataFrame:
     c = _corpus(spark, root)
-    return tfidf.ranked(tfidf.relevance(c.normalized(), c.query, c.docs, idf_query=True))
+    return tfidf.ranked(tfidf.relevance(c.weights(), c.docs, idf_query=True))
 
 
 def top_relevant_documents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     c = _corpus(spark, root)
-    scores = tfidf.relevance(c.normalized(), c.query, c.docs)
+    scores = tfidf.relevance(c.weights(), c.docs)
     return top_k(scores, k, [F.desc("score"), F.asc("path")])
 
 
@@ -129,15 +133,16 @@ def document_pair_cosine(spark: SparkSession, root: str, reference: str = DEFAUL
 def batch_query_top_documents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` best documents of every query file, each query scored like the main query.
 
-    All queries are scored in one pass: normalised weights join the
-    ``(query_path, term)`` table on term, one aggregation per (query,
-    document) follows, and a per-query top-k keeps at most ``k`` rows per
-    query from every task before the final ranking.
+    All queries are scored in one pass: they join the table of one row per
+    term first, so only counts of their terms are weighted and moved.  One
+    aggregation per (query, document) follows, and a per-query top-k keeps at
+    most ``k`` rows per query from every task before the final ranking.
     """
     c = _corpus(spark, root)
     queries = c.files.where(F.col("path").startswith(QUERIES_PREFIX)).select(F.col("path").alias("query_path"), "content")
     terms = tfidf.query_terms_of(queries, key="query_path")
-    scores = tfidf.relevance_per_query(c.normalized(), terms)
+    asked = tfidf.term_table(c.counts(), c.stop_words).join(terms, "term")
+    scores = tfidf.relevance_per_query(c.weights_of(asked), tfidf.squared_norms(c.weights()))
     best = top_k_per_group(scores, k, ["query_path"], [F.desc("score"), F.asc("path")])
     return best.select("query_path", "rank", "path", "score")
 

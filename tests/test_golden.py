@@ -61,8 +61,8 @@ def test_golden_corpus_scores(spark):
     assert tf == {("datafiles/d1", "spark"): 2, ("datafiles/d1", "joins"): 1, ("datafiles/d1", "tables"): 1,
                   ("datafiles/d2", "spark"): 1, ("datafiles/d2", "engine"): 1,
                   ("datafiles/d3", "tables.."): 1, ("datafiles/d3", "rows"): 1}
-    plain = {r.path[-2:]: r.score for r in tfidf.relevance(c.normalized(), c.query, c.docs).collect()}
-    idf = {r.path[-2:]: r.score for r in tfidf.relevance(c.normalized(), c.query, c.docs, idf_query=True).collect()}
+    plain = {r.path[-2:]: r.score for r in tfidf.relevance(c.weights(), c.docs).collect()}
+    idf = {r.path[-2:]: r.score for r in tfidf.relevance(c.weights(), c.docs, idf_query=True).collect()}
     assert plain == pytest.approx({"d1": 0.840198, "d2": 0.572896, "d3": 0.0, "d4": 0.0}, abs=1e-6)
     assert idf == pytest.approx({"d1": 0.812133, "d2": 0.572896, "d3": 0.0, "d4": 0.0}, abs=1e-6)
 
@@ -75,7 +75,7 @@ def test_odd_documents(spark):
                       ("p", 0, ""), ("up", 0, "the"), ("up", 1, "and")]
     kept = sorted((r.path[10:], r.term) for r in c.kept_tokens().collect())
     assert kept == [("e", ""), ("lead", ""), ("lead", "word"), ("nbsp", "a b"), ("nbsp", "c"), ("p", "")]
-    scores = {r.path[10:]: r.score for r in tfidf.relevance(c.normalized(), c.query, c.docs).collect()}
+    scores = {r.path[10:]: r.score for r in tfidf.relevance(c.weights(), c.docs).collect()}
     assert set(scores) == set(docs) and all(0.0 <= s <= 1.0 for s in scores.values())
 
 
@@ -102,6 +102,6 @@ def test_points_of_a_site_without_id_are_counted(spark):
 
 
 def test_small_scores_are_kept(spark):
-    weights = spark.createDataFrame([("d", "t", 1e-14)], "path string, term string, nweight double")
-    query = spark.createDataFrame([("q", "t")], "query_path string, term string")
-    assert [r.path for r in tfidf.relevance_per_query(weights, query).collect()] == ["d"]
+    matched = spark.createDataFrame([("q", "d", 1e-14)], "query_path string, path string, weight double")
+    norms = spark.createDataFrame([("d", 1.0)], "path string, norm2 double")
+    assert [r.path for r in tfidf.relevance_per_query(matched, norms).collect()] == ["d"]

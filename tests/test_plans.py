@@ -79,5 +79,31 @@ def _term_frequency_shuffles(df):
 @pytest.mark.parametrize("job", [relevance.tfidf_weights, relevance.document_relevance_ranking, relevance.batch_query_top_documents])
 def test_corpus_is_tokenized_once(spark, data_dir, job):
     shuffles = _term_frequency_shuffles(job(spark, f"{data_dir}/sf0.01"))
-    assert len(shuffles) == 2
-    assert shuffles[0].canonicalized().sameResult(shuffles[1].canonicalized())
+    assert len(shuffles) >= 2
+    assert all(shuffles[0].canonicalized().sameResult(other.canonicalized()) for other in shuffles[1:])
+
+
+@pytest.mark.parametrize("job", [relevance.document_relevance_ranking, relevance.document_relevance_idf])
+def test_ranking_needs_no_window_over_the_index(spark, data_dir, job):
+    assert "Window" not in _plan(job(spark, f"{data_dir}/sf0.01"))
+
+
+def test_join_of_counts_is_split_at_a_hot_term(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Made-up corpus: every document holds one common term and one of its own.
+        rows = spark.range(40000).selectExpr("concat('datafiles/', sha2(string(id), 256)) path", "concat('common own', id % 5000) content")
+        lists = spark.createDataFrame([("stopwords.txt", "the\n"), ("query.txt", "own7\n")], "path string, content string")
+        weights = relevance.Corpus(rows.union(lists)).weights()
+        assert len(weights.collect()) == 80000
+        assert "SortMergeJoin(skew=true)" in _plan(weights)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
