@@ -4,7 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all documents that
 the stage before it kept.  ``docs`` has the columns of the documents table;
 ``sf_dir`` is the folder of the labels and benchmark tables.  All stages but
 the last return the columns of ``docs``.  Rows with a null or empty text pass
-every stage unchanged, and an empty table gives an empty result.
+every stage unchanged, and an empty table gives an empty result.  Rows without
+an id and rows that share one are told apart by their texts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import bpe, phrases, repeats, shingles, toxicity
+from tablewright.llm.keys import KEY, add_keys
 from tablewright.llm.storage import Scratch
 from tablewright.sources.tables import read_table
 
@@ -25,8 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group linked by a 5-word-shingle similarity of 0.8 or more."""
-    groups = shingles.similarity_groups(docs, n=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    keyed, unique = add_keys(docs, "doc_id", "text")
+    if not unique:
+        has_text = F.length("text") > 0
+        keyed = keyed.where(has_text).dropDuplicates([KEY]).union(keyed.where(~F.coalesce(has_text, F.lit(False))))
+    groups = shingles.similarity_groups(keyed, doc_id=KEY, n=5, percent=80)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(KEY))
+    return keyed.join(first, KEY, "left_semi").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +48,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark passage of ten words."""
-    found = phrases.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    keyed, _ = add_keys(docs, "doc_id", "text")
+    found = phrases.contamination(keyed.select(F.col(KEY).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias(KEY)), KEY, "left_anti").select(docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.keys import apply_by_key
 from tablewright.llm.storage import Scratch, slices
 from tablewright.sources.tables import read_table
 
@@ -186,8 +187,15 @@ def contamination(documents: DataFrame, items: DataFrame, window: int = 10) -> D
     Returns one row per document: ``doc_id``, ``n_words``, ``n_hit`` (words
     inside any occurring window), ``n_items`` and ``items_sha256`` (the items
     with occurring windows), ``contaminated`` (any word is hit).  Documents
-    without text have no words.
+    without text have no words.  Rows without an id and rows that share one
+    are each judged by their own text.
     """
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return apply_by_key(lambda keyed: covered_words(keyed, items, window), rows, "doc_id", "text")
+
+
+def covered_words(documents: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """``contamination`` of documents where no two texts share an id."""
     scratch = Scratch(documents.sparkSession, "phrase-index")
     index = scratch.store(build_index(documents), "segments")
     ranges = search(index, items, window=window)

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.keys import KEY, add_keys
 from tablewright.llm.storage import Scratch, slices, task_count
 from tablewright.sources.tables import read_table
 
@@ -206,6 +207,7 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     A string starts earlier in a document with a smaller ``doc_id`` or before
     in the same document.  Returns ``doc_id`` and ``starts``, ranges of first
     and last start of repeated strings, for documents that have any.
+    ``doc_id`` must be an integer without nulls or repeats.
     """
     scratch = Scratch(documents.sparkSession, "repeats")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -249,12 +251,16 @@ def remove_repeats(documents: DataFrame, length: int = 100, as_text: bool = Fals
     Adds ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and
     ``n_spans`` (separate cuts) to all columns of ``documents``.  A null text
     counts as empty.  With ``as_text`` the remaining bytes come as a string,
-    without the parts of characters that a cut went through.  ``doc_id`` must
-    be an integer without nulls or repeats.
+    without the parts of characters that a cut went through.  Rows of equal
+    ``doc_id`` and text are one document.  Rows without an id and rows whose
+    id stands at several texts count as later than all others.
     """
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     own = [c for c in documents.columns if c not in (*added, "starts")]
-    joined = documents.select(*own).join(repeated_spans(documents, length), "doc_id", "left").select(*own, "starts")
+    keyed, unique = add_keys(documents.select(*own), "doc_id", "text")
+    once = keyed if unique else keyed.dropDuplicates([KEY])
+    spans = repeated_spans(once.select(F.col(KEY).alias("doc_id"), "text"), length).withColumnRenamed("doc_id", KEY)
+    joined = keyed.join(spans, KEY, "left").select(*own, "starts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
+from tablewright.llm.keys import apply_by_key
 from tablewright.llm.storage import Scratch, slices
 from tablewright.sources.tables import read_table
 
@@ -167,11 +168,17 @@ def similarity_groups(documents: DataFrame, doc_id: str = "doc_id", text: str =
     Returns one row per document: ``doc_id``, ``n_shingles`` (size of its set
     of ``n``-word shingles) and ``component_id``, the smallest document id
     reachable over links.  A null text and one without words have no
-    shingles and are linked with nothing.  ``doc_id`` must be an integer
-    without nulls or repeats.
+    shingles and are linked with nothing.  Rows without an id and rows that
+    share one are grouped by their own texts; a group without any id has a
+    null ``component_id``.
     """
+    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return apply_by_key(lambda keyed: linked_groups(keyed, n, percent), rows, "doc_id", "text", group="component_id")
+
+
+def linked_groups(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """``similarity_groups`` of ``doc_id`` and ``text``, where no two texts share an id."""
     scratch = Scratch(documents.sparkSession, "similar-texts")
-    documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     sets = scratch.store(describe_sets(documents, n, percent), "sets")
     # Texts with equal sets are one from here on, named by the smallest id.
     classes = scratch.store(sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "classes")

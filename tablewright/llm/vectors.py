@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
+from tablewright.llm.keys import apply_by_key
 from tablewright.llm.storage import Scratch
 from tablewright.sources.tables import read_table
 
@@ -112,10 +113,18 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98, vec_id: str = "vec
     with directly), ``component_id`` (the smallest id reachable over links)
     and ``kept`` (whether that is its own).  A vector without label, a null,
     empty or zero vector and one with null or non-finite parts has no links.
-    Vectors of different length are never compared.
+    Vectors of different length are never compared.  Rows without an id and
+    rows that share one are each linked by their own vector; a group without
+    any id has a null ``component_id`` and nothing of it is kept.
     """
-    scratch = Scratch(vectors.sparkSession, "similar-vectors")
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
+    found = apply_by_key(lambda keyed: linked_vectors(keyed, cosine), rows, "vec_id", "vector", "label", group="component_id")
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def linked_vectors(rows: DataFrame, cosine: float) -> DataFrame:
+    """Number of links and group of every row of ``vec_id, vector, label``, where no two vectors share an id."""
+    scratch = Scratch(rows.sparkSession, "similar-vectors")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("label").isNotNull() & F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     # Equal vectors are one from here on, with their number.
@@ -140,7 +149,6 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98, vec_id: str = "vec
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"),
     )
 
 
