@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import exists_join
@@ -201,3 +201,61 @@ SELECT emp_no, arg_min(salary, from_date) AS first_salary, arg_max(salary, from_
             THEN CAST(arg_max(salary, from_date) AS DOUBLE) / arg_min(salary, from_date) END AS growth
 FROM salaries GROUP BY emp_no
 """
+
+
+def job_history(salaries: DataFrame, titles: DataFrame) -> DataFrame:
+    """What every employee was and earned, from when (inclusive) to when (exclusive).
+
+    Of several salaries or titles in force on a day, the one that started
+    last applies (then the higher salary, and the title first in code-point
+    order).  All period bounds of an employee cut time into spans; each span
+    takes what is in force in it, and adjacent equal spans are merged.  Days
+    with neither a salary nor a title give no row.
+    """
+    to_date = F.coalesce("to_date", F.lit(CURRENT_PERIOD_END)).alias("to_date")
+    none = lambda kind, name: F.lit(None).cast(kind).alias(name)
+    periods = salaries.select("emp_no", "from_date", to_date, F.struct("from_date", "salary").alias("pay"), none("struct<started: int, title: string>", "role")).union(
+        titles.select("emp_no", "from_date", to_date, none("struct<from_date: date, salary: int>", "pay"), F.struct((-F.unix_date("from_date")).alias("started"), "title").alias("role"))
+    ).where("from_date < to_date")
+
+    by_start = Window.partitionBy("emp_no").orderBy("valid_from")
+    bounds = periods.select("emp_no", F.explode(F.array("from_date", "to_date")).alias("valid_from")).distinct()
+    spans = bounds.withColumn("valid_to", F.lead("valid_from").over(by_start)).where("valid_to is not null")
+    in_force = spans.join(periods, "emp_no").where("from_date <= valid_from and valid_from < to_date")
+    held = in_force.groupBy("emp_no", "valid_from", "valid_to").agg(F.min("role")["title"].alias("title"), F.max("pay")["salary"].alias("salary"))
+
+    before = lambda name: F.lag(name).over(by_start)
+    goes_on = before("valid_to").eqNullSafe(F.col("valid_from")) & before("title").eqNullSafe(F.col("title")) & before("salary").eqNullSafe(F.col("salary"))
+    runs = held.withColumn("starts", (~goes_on).cast("int")).withColumn("run", F.sum("starts").over(by_start))
+    merged = runs.groupBy("emp_no", "run", "title", "salary").agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"))
+    return merged.select("emp_no", "valid_from", "valid_to", "title", "salary")
+
+
+def employee_job_history(spark: SparkSession, root: str) -> DataFrame:
+    return job_history(read_table(spark, root, "salaries"), read_table(spark, root, "titles"))
+
+
+EMPLOYEE_JOB_HISTORY_SQL = """
+WITH s AS (
+  SELECT emp_no, from_date AS f, coalesce(to_date, DATE '9999-01-01') AS t, salary FROM salaries
+), r AS (
+  SELECT emp_no, from_date AS f, coalesce(to_date, DATE '9999-01-01') AS t, title FROM titles
+), b AS (
+  SELECT emp_no, f AS d FROM s UNION SELECT emp_no, t FROM s UNION SELECT emp_no, f FROM r UNION SELECT emp_no, t FROM r
+), i AS (
+  SELECT emp_no, d, lead(d) OVER (PARTITION BY emp_no ORDER BY d) AS e FROM b
+), pay AS (
+  SELECT i.emp_no, d, list(salary ORDER BY f DESC, salary DESC)[1] AS salary
+  FROM i JOIN s ON s.emp_no = i.emp_no AND f <= d AND d < t GROUP BY 1, 2
+), role AS (
+  SELECT i.emp_no, d, list(title ORDER BY f DESC, title)[1] AS title
+  FROM i JOIN r ON r.emp_no = i.emp_no AND f <= d AND d < t GROUP BY 1, 2
+), v AS (
+  SELECT i.emp_no, i.d, i.e, title, salary FROM i LEFT JOIN pay USING (emp_no, d) LEFT JOIN role USING (emp_no, d)
+), k AS (
+  SELECT *, row_number() OVER (PARTITION BY emp_no ORDER BY d)
+          - row_number() OVER (PARTITION BY emp_no, title, salary ORDER BY d) AS run FROM v
+)
+SELECT emp_no, min(d) AS valid_from, max(e) AS valid_to, title, salary
+FROM k WHERE title IS NOT NULL OR salary IS NOT NULL GROUP BY emp_no, title, salary, run
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.ranking import top_k
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import materialize, read_table
+from tablewright.workspace import fresh_dir
 
 # Relative standard deviation asked of the distinct-count sketch.
 SKETCH_RSD = 0.05
@@ -256,7 +257,8 @@ def movie_release_year_stats(spark: SparkSession, root: str) -> DataFrame:
     return release_year_stats(read_table(spark, root, "movies"))
 
 
-MOVIE_RELEASE_YEAR_STATS_SQL = """
+# DuckDB common table expressions that add the release date as ``released``, null if unreadable.
+RELEASED_CTE = """
 WITH m AS (
   SELECT *, lower(trim(Release_Date, ' ')) AS d FROM movies
 ), y AS (
@@ -267,7 +269,46 @@ WITH m AS (
     WHEN regexp_full_match(d, '[a-z]+ [0-9]{1,2}, [0-9]{4}') THEN try_strptime(d, '%B %d, %Y')
   END AS released FROM m
 )
+"""
+
+MOVIE_RELEASE_YEAR_STATS_SQL = RELEASED_CTE + """
 SELECT CAST(year(released) AS INTEGER) AS release_year, count(*) AS n_movies, avg(IMDB_Rating) AS Avg_Rating,
        CAST(sum(US_Gross + Worldwide_Gross) AS BIGINT) AS Total_Gross
 FROM y GROUP BY 1
 """
+
+
+def load_movies(movies: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Land a clean movie catalogue and, unchanged, the rows with an unreadable release date.
+
+    The catalogue has real dates, one spelling per genre (the most frequent
+    one of all rows, ties in code-point order) and no repeated rows.  The
+    spellings are stored first, so the join sees how few they are.
+    """
+    genre = F.trim("Major_Genre")
+    spellings = movies.where(genre.isNotNull()).groupBy(F.lower(genre).alias("genre"), genre.alias("spelling")).agg(F.count(F.lit(1)).alias("n"))
+    spellings = spellings.groupBy("genre").agg(F.min_by("spelling", F.struct(-F.col("n"), "spelling")).alias("spelling"))
+    spellings = materialize(spellings, f"{folder}/genres")
+
+    readable = F.col("Release_Date").isNull() | release_date(F.col("Release_Date")).isNotNull()
+    spelled = movies.where(readable).join(spellings, F.lower(genre) == F.col("genre"), "left")
+    clean = spelled.withColumns({"Release_Date": release_date(F.col("Release_Date")), "Major_Genre": F.col("spelling")})
+    clean = materialize(clean.select(movies.columns).distinct(), f"{folder}/movies")
+    return clean, materialize(movies.where(~readable), f"{folder}/quarantine")
+
+
+def movies_clean_load(spark: SparkSession, root: str) -> DataFrame:
+    clean, _quarantine = load_movies(_movies(spark, root), fresh_dir(spark, "movies"))
+    return clean
+
+
+MOVIES_CLEAN_LOAD_SQL = RELEASED_CTE + """
+, n AS (
+  SELECT trim(Major_Genre, ' ') AS spelling, count(*) AS n FROM movies GROUP BY 1
+), g AS (
+  SELECT lower(spelling) AS genre, list(spelling ORDER BY n DESC, spelling)[1] AS spelling FROM n GROUP BY 1
+)
+SELECT DISTINCT y.* EXCLUDE (d, released) REPLACE (CAST(released AS DATE) AS Release_Date, g.spelling AS Major_Genre)
+FROM y LEFT JOIN g ON lower(trim(y.Major_Genre, ' ')) = g.genre
+WHERE y.Release_Date IS NULL OR released IS NOT NULL
+"""
