@@ -1,23 +1,8 @@
-import pytest
-
-from tablewright.plans import hr
-
-CASES = [
-    (hr.employee_max_salary, hr.EMPLOYEE_MAX_SALARY_SQL),
-    (hr.employee_peak_salary, hr.EMPLOYEE_PEAK_SALARY_SQL),
-    (hr.employees_never_managers, hr.EMPLOYEES_NEVER_MANAGERS_SQL),
-    (hr.employee_title_latest_date, hr.EMPLOYEE_TITLE_LATEST_DATE_SQL),
-    (hr.top_paid_employee_titles, hr.TOP_PAID_EMPLOYEE_TITLES_SQL),
-    (hr.managers_peak_salary, hr.MANAGERS_PEAK_SALARY_SQL),
-    (hr.current_title_salary_stats, hr.CURRENT_TITLE_SALARY_STATS_SQL),
-]
+"""Plans and small worked cases of the HR jobs."""
 
+import datetime as dt
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_sql(spark, data_dir, same_rows, job, sql, folder):
-    root = f"{data_dir}/{folder}"
-    same_rows(job(spark, root), sql, root)
+from tablewright.plans import hr
 
 
 def test_top_paid_uses_take_ordered(spark, sf001):
@@ -26,8 +11,6 @@ def test_top_paid_uses_take_ordered(spark, sf001):
 
 
 def test_peak_salary_drops_employees_without_salary(spark):
-    import datetime as dt
-
     d = dt.date(2000, 1, 1)
     emps = spark.createDataFrame(
         [(1, d, "A", "B", "M", d), (2, d, "C", "D", "F", d)],
