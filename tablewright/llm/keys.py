@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.storage import Scratch
+
 KEY = "_key"
 
 
@@ -26,8 +28,10 @@ def add_keys(rows: DataFrame, id_: str, *content: str) -> tuple[DataFrame, bool]
     own = F.col(id_).cast("long")
     if counts.isEmpty():
         return rows.withColumn(KEY, own), True
+    # Stored, so that the join can broadcast a short list of ids and split an id that very many rows share.
+    counts = Scratch(rows.sparkSession, "repeated-ids").store(counts.where("_id is not null"), "ids")
     high = F.xxhash64(id_, *content).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
-    marked = rows.join(counts.where("_id is not null"), F.col(id_) == F.col("_id"), "left")
+    marked = rows.join(counts, F.col(id_) == F.col("_id"), "left")
     return marked.withColumn(KEY, F.when(F.col(id_).isNull() | F.col("_n").isNotNull(), high).otherwise(own)).drop("_id", "_n"), False
 
 
