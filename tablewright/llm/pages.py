@@ -3,7 +3,9 @@
 Markup is stripped into lines, one for each block of the page.  Text lengths
 are summed over a sliding window of lines; where the sums surge, main text
 begins, and where they dive, it ends.  Lines of menus, notices and the like
-count as empty, and so do lines outside the article if the page marks one.
+count as empty.  Article and main elements settle the borders of the text in
+them and weigh against text outside, but do not decide alone: a story may stand
+in a plain element beside articles that only announce others.
 """
 
 from __future__ import annotations
@@ -43,9 +45,11 @@ ASIDE_WORDS = {
 #: A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-#: Lines in a window, and the text it must hold to count as main text on a page that marks no article.
+#: Lines in a window, and the text it must hold to count as main text.
 WINDOW_LINES = 3
 SURGE_CHARS = 100
+#: Where an article holds that much, a window outside must hold so many times as much.
+ARTICLE_WEIGHT = 3
 
 
 def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -63,13 +67,18 @@ def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
-def page_lines(page: str) -> list[tuple[str, bool, bool, int]]:
-    """The page's blocks in order: text, whether it can be main text, whether an article holds it, and its length in links."""
-    lines: list[tuple[str, bool, bool, int]] = []
+def page_lines(page: str) -> tuple[list[tuple[str, bool, int, int]], list[str]]:
+    """The page's blocks in order, and the tags of its article and main elements.
+
+    A block has its text, whether that can be main text, the number of the
+    innermost article or main element that holds it (0: none), and its length in links.
+    """
+    lines: list[tuple[str, bool, int, int]] = []
+    articles = [""]
     parts: list[str] = []
     linked = 0
-    open_: list[tuple[str, bool, bool]] = []  # element, no main text, in an article
-    aside = article = False
+    open_: list[tuple[str, bool, int]] = []  # element, no main text, number of the article
+    aside, article = False, 0
 
     def end_line() -> None:
         nonlocal linked
@@ -90,7 +99,7 @@ def page_lines(page: str) -> list[tuple[str, bool, bool, int]]:
     def close(at: int) -> None:
         nonlocal aside, article
         del open_[at:]
-        aside, article = open_[-1][1:] if open_ else (False, False)
+        aside, article = open_[-1][1:] if open_ else (False, 0)
 
     at, end = 0, len(page)
     while at < end:
@@ -126,30 +135,45 @@ def page_lines(page: str) -> list[tuple[str, bool, bool, int]]:
         elif tag == "br":
             parts.append(" ")
         if tag not in VOID and not found[3].endswith("/"):
-            inside = article or tag in ("article", "main")
-            aside = aside or is_aside(tag, found[3], article)
-            article = inside
+            aside = aside or is_aside(tag, found[3], article > 0)
+            if tag in ("article", "main"):
+                article = len(articles)
+                articles.append(tag)
             open_.append((tag, aside, article))
     end_line()
-    return lines
+    return lines, articles
 
 
 def main_text(page: str | None) -> str:
     """The main text of a page, its blocks joined by line breaks; empty if there is none."""
-    lines = page_lines(page) if page else []
-    marked = any(usable and article for _, usable, article, _ in lines)
-    if marked:
-        lengths, surge = [len(t) if usable and article else 0 for t, usable, article, _ in lines], 0
-    else:
-        lengths, surge = [len(t) if usable and 2 * linked <= len(t) else 0 for t, usable, _, linked in lines], SURGE_CHARS
-    sums = [sum(lengths[k:k + WINDOW_LINES]) for k in range(len(lengths))]
+    lines, articles = page_lines(page) if page else ([], [""])
+    lengths = [len(text) if usable and 2 * linked <= len(text) else 0 for text, usable, _, linked in lines]
+    # A window stays within one article, or outside all of them.
+    sums, places = [0] * len(lines), [[] for _ in articles]
+    for k, line in enumerate(lines):
+        places[line[2]].append(k)
+    for own in places:
+        for at, k in enumerate(own):
+            sums[k] = sum(lengths[j] for j in own[at:at + WINDOW_LINES])
+    surging = {lines[k][2] for k, held in enumerate(sums) if held > SURGE_CHARS}
+    # Beside a story that stands in no article of its own, short articles headed by a link announce other pages.
+    teasers = set()
+    if any(articles[number] != "article" for number in surging):
+        heads = [next((k for k in own if lines[k][1]), None) for own in places]
+        teasers = {number for number, k in enumerate(heads) if k is not None and not lengths[k] and articles[number] == "article"} - surging
+    surge = SURGE_CHARS * (ARTICLE_WEIGHT if surging - {0} else 1)
     kept, inside = [], False
-    for k, length in enumerate(lengths):
+    for k, (text, usable, article, _) in enumerate(lines):
+        if article:
+            inside = False
+            if usable and article not in teasers:
+                kept.append(text)
+            continue
         # Text begins where a window holds enough of it and ends where the windows run empty.
-        inside = (inside and sums[k] > 0) or (sums[k] > surge and length > 0)
-        if inside and length:
-            kept.append(lines[k][0])
-    if not kept and not marked:
+        inside = (inside and sums[k] > 0) or (sums[k] > surge and lengths[k] > 0)
+        if inside and lengths[k]:
+            kept.append(text)
+    if not kept:
         kept = [line[0] for line, length in zip(lines, lengths) if length]
     return "\n".join(kept)
 

@@ -98,6 +98,15 @@ def test_main_text(page, text):
     assert pages.main_text(page) == text
 
 
+def test_main_text_beside_announcing_articles():
+    # Made-up page: the story stands in a plain element, and the articles only announce others.
+    story = ["A day at the lake " * 9, "The boats came back " * 9, "Then it rained."]
+    cards = "".join(f"<article><h3><a href='/{k}'>Another story {k}</a></h3><p>Read on.</p></article>" for k in range(4))
+    page = f"<div>{''.join(f'<p>{p}</p>' for p in story)}</div><section>{cards}</section>"
+    assert pages.main_text(page).split("\n") == [p.strip() for p in story]
+    assert pages.main_text(f"<section>{cards}</section>").count("Read on.") == 4
+
+
 def test_toxicity_learns_which_words_matter(spark, prose):
     # Made-up training texts; the two marked words stand for abuse.
     texts = [prose(k, 60) for k in range(300)]
