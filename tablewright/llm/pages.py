@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,15 @@ BLOCKS = {
 }
 #: Elements that hold no main text.
 ASIDE = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "svg", "canvas", "object", "audio", "video"}
-#: Words in a class, id or role that mark such parts.
+#: Words in a class, id or role that mark such parts, unless the part wraps the page's text.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "discussion", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "pager", "pagination", "popup", "promo", "related", "replies", "reply", "share", "sidebar", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Names of parts that may hold articles or much text and still are no main text.
+TALK = {"comment", "comments", "discussion", "related", "replies", "reply"}
 #: A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -52,19 +55,51 @@ SURGE_CHARS = 100
 ARTICLE_WEIGHT = 3
 
 
-def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element and all in it is no main text."""
+def is_aside(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element and all in it is no main text, and whether its name says so, which a wrapper's name may do wrongly."""
     if tag in ASIDE or (tag == "header" and not in_article):
-        return True
+        return True, False
     if not attributes or tag in ("html", "body"):
-        return False
+        return False, False
+    named = False
     for name, value in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
-            return True
-        if name in ("class", "id", "role") and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z0-9]+", value)):
-            return True
-    return False
+            return True, False
+        if name in ("class", "id", "role"):
+            if not TALK.isdisjoint(value.split()):
+                return True, False
+            # An article is often named after the layout around it, as in "no-sidebar".
+            named = named or not ASIDE_WORDS.isdisjoint(value.split() if tag in ("article", "main") else re.split(r"[^a-z0-9]+", value))
+    return False, named
+
+
+@dataclass
+class Box:
+    """An element named like a menu or an advert, and what it holds; lengths are without links."""
+
+    around: int
+    lines: int = 0
+    chars: int = 0
+    article_chars: int = 0
+    longest_article: int = 0
+
+
+def wrappers(boxes: list[Box]) -> list[bool]:
+    """Which boxes wrap the page's text and are no menu or advert; the first box is the page itself."""
+    for box in reversed(boxes[1:]):
+        outer = boxes[box.around]
+        outer.lines += box.lines
+        outer.chars += box.chars
+        outer.article_chars += box.article_chars
+        outer.longest_article = max(outer.longest_article, box.longest_article)
+    page, out = boxes[0], [True]
+    for box in boxes[1:]:
+        alone = box.article_chars == page.article_chars
+        article = box.longest_article > (0 if alone else SURGE_CHARS)
+        most = 2 * box.chars > page.chars and box.lines >= WINDOW_LINES and (alone or box.article_chars == box.chars)
+        out.append(out[box.around] and (article or most))
+    return out
 
 
 def page_lines(page: str) -> tuple[list[tuple[str, bool, int, int]], list[str]]:
@@ -77,14 +112,16 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, int, int]], list[str]]:
     articles = [""]
     parts: list[str] = []
     linked = 0
-    open_: list[tuple[str, bool, int]] = []  # element, no main text, number of the article
-    aside, article = False, 0
+    boxes, places, inside = [Box(0)], [0], []  # the box of each article and of each line
+    open_: list[tuple[str, bool, int, int]] = []  # element, no main text, numbers of the article and the box
+    aside, article, box = False, 0, 0
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
             lines.append((text, not aside, article, linked))
+            inside.append(box)
         parts.clear()
         linked = 0
 
@@ -93,13 +130,13 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, int, int]], list[str]]:
         if text:
             text = html.unescape(text)
             parts.append(text)
-            if any(tag == "a" for tag, _, _ in open_[-4:]):
+            if any(element[0] == "a" for element in open_[-4:]):
                 linked += len(text.strip())
 
     def close(at: int) -> None:
-        nonlocal aside, article
+        nonlocal aside, article, box
         del open_[at:]
-        aside, article = open_[-1][1:] if open_ else (False, 0)
+        aside, article, box = open_[-1][1:] if open_ else (False, 0, 0)
 
     at, end = 0, len(page)
     while at < end:
@@ -135,13 +172,32 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, int, int]], list[str]]:
         elif tag == "br":
             parts.append(" ")
         if tag not in VOID and not found[3].endswith("/"):
-            aside = aside or is_aside(tag, found[3], article > 0)
+            if not aside:
+                aside, named = is_aside(tag, found[3], article > 0)
+                if named:
+                    boxes.append(Box(box))
+                    box = len(boxes) - 1
             if tag in ("article", "main"):
                 article = len(articles)
                 articles.append(tag)
-            open_.append((tag, aside, article))
+                places.append(box)
+            open_.append((tag, aside, article, box))
     end_line()
-    return lines, articles
+    if len(boxes) == 1:
+        return lines, articles
+    held = [0] * len(articles)
+    for (text, usable, article, linked), k in zip(lines, inside):
+        if usable:
+            own = len(text) - min(linked, len(text))
+            boxes[k].lines += 1
+            boxes[k].chars += own
+            if article:
+                boxes[k].article_chars += own
+                held[article] += own
+    for chars, k in zip(held, places):
+        boxes[k].longest_article = max(boxes[k].longest_article, chars)
+    wraps = wrappers(boxes)
+    return [(text, usable and wraps[k], article, linked) for (text, usable, article, linked), k in zip(lines, inside)], articles
 
 
 def main_text(page: str | None) -> str:

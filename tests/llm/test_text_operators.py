@@ -107,6 +107,18 @@ def test_main_text_beside_announcing_articles():
     assert pages.main_text(f"<section>{cards}</section>").count("Read on.") == 4
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><article><p>{0}</p><p>{1}</p></article><div class='sidebar'><p>Tags</p></div></div>",
+    "<div class='layout no-sidebar'><article><p>{0}</p><p>{1}</p></article></div>",
+    "<div id='page-widget'><p>{0}</p><div class='ad'>Buy now</div><p>{1}</p><p class='share'>Tell a friend</p></div><div class='ad'>Sale</div>",
+    "<article class='post no-sidebar'><p>{0}</p><p>{1}</p></article><div class='sidebar'><article><p>Popular</p></article></div>",
+    "<article><p>{0}</p><p>{1}</p></article><div id='comments'><article><p>" + "I liked it. " * 40 + "</p></article></div>",
+])
+def test_main_text_in_wrappers_named_after_the_layout(page):
+    story = [("The mill by the river " * 8).strip(), "It closed."]
+    assert pages.main_text(page.format(*story)).split("\n") == story
+
+
 def test_toxicity_learns_which_words_matter(spark, prose):
     # Made-up training texts; the two marked words stand for abuse.
     texts = [prose(k, 60) for k in range(300)]
