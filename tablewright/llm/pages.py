@@ -3,7 +3,8 @@
 Markup is stripped into lines, one for each block of the page.  Text lengths
 are summed over a sliding window of lines; where the sums surge, main text
 begins, and where they dive, it ends.  Lines of menus, notices and the like
-count as empty.  Article and main elements settle the borders of the text in
+are left out of the windows; many in a row end the text only if what follows
+stands outside the element that holds the text so far.  Article and main elements settle the borders of the text in
 them and weigh against text outside, but do not decide alone: a story may stand
 in a plain element beside articles that only announce others.
 """
@@ -14,6 +15,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -102,26 +104,38 @@ def wrappers(boxes: list[Box]) -> list[bool]:
     return out
 
 
-def page_lines(page: str) -> tuple[list[tuple[str, bool, int, int]], list[str]]:
-    """The page's blocks in order, and the tags of its article and main elements.
+class Line(NamedTuple):
+    """A block of a page."""
 
-    A block has its text, whether that can be main text, the number of the
-    innermost article or main element that holds it (0: none), and its length in links.
-    """
-    lines: list[tuple[str, bool, int, int]] = []
+    text: str
+    #: Whether it can be main text.
+    usable: bool
+    #: Number of the innermost article or main element that holds it; 0 if none does.
+    article: int
+    #: Length of its text in links.
+    linked: int
+    #: Open elements at its end, and the fewest since the line before.
+    depth: int
+    lowest: int
+
+
+def page_lines(page: str) -> tuple[list[Line], list[str]]:
+    """The page's blocks in order, and the tags of its article and main elements."""
+    lines: list[Line] = []
     articles = [""]
     parts: list[str] = []
-    linked = 0
+    linked = lowest = 0
     boxes, places, inside = [Box(0)], [0], []  # the box of each article and of each line
     open_: list[tuple[str, bool, int, int]] = []  # element, no main text, numbers of the article and the box
     aside, article, box = False, 0, 0
 
     def end_line() -> None:
-        nonlocal linked
+        nonlocal linked, lowest
         text = " ".join("".join(parts).split())
         if text:
-            lines.append((text, not aside, article, linked))
+            lines.append(Line(text, not aside, article, linked, len(open_), lowest))
             inside.append(box)
+            lowest = len(open_)
         parts.clear()
         linked = 0
 
@@ -134,8 +148,9 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, int, int]], list[str]]:
                 linked += len(text.strip())
 
     def close(at: int) -> None:
-        nonlocal aside, article, box
+        nonlocal aside, article, box, lowest
         del open_[at:]
+        lowest = min(lowest, at)
         aside, article, box = open_[-1][1:] if open_ else (False, 0, 0)
 
     at, end = 0, len(page)
@@ -186,51 +201,61 @@ def page_lines(page: str) -> tuple[list[tuple[str, bool, int, int]], list[str]]:
     if len(boxes) == 1:
         return lines, articles
     held = [0] * len(articles)
-    for (text, usable, article, linked), k in zip(lines, inside):
-        if usable:
-            own = len(text) - min(linked, len(text))
+    for line, k in zip(lines, inside):
+        if line.usable:
+            own = len(line.text) - min(line.linked, len(line.text))
             boxes[k].lines += 1
             boxes[k].chars += own
-            if article:
+            if line.article:
                 boxes[k].article_chars += own
-                held[article] += own
+                held[line.article] += own
     for chars, k in zip(held, places):
         boxes[k].longest_article = max(boxes[k].longest_article, chars)
     wraps = wrappers(boxes)
-    return [(text, usable and wraps[k], article, linked) for (text, usable, article, linked), k in zip(lines, inside)], articles
+    return [line if wraps[k] else line._replace(usable=False) for line, k in zip(lines, inside)], articles
 
 
 def main_text(page: str | None) -> str:
     """The main text of a page, its blocks joined by line breaks; empty if there is none."""
     lines, articles = page_lines(page) if page else ([], [""])
-    lengths = [len(text) if usable and 2 * linked <= len(text) else 0 for text, usable, _, linked in lines]
+    lengths = [len(line.text) if line.usable and 2 * line.linked <= len(line.text) else 0 for line in lines]
     # A window stays within one article, or outside all of them.
-    sums, places = [0] * len(lines), [[] for _ in articles]
+    sums, places, heads = [0] * len(lines), [[] for _ in articles], {}
     for k, line in enumerate(lines):
-        places[line[2]].append(k)
+        if line.usable:
+            heads.setdefault(line.article, k)
+        if lengths[k]:
+            places[line.article].append(k)
     for own in places:
         for at, k in enumerate(own):
             sums[k] = sum(lengths[j] for j in own[at:at + WINDOW_LINES])
-    surging = {lines[k][2] for k, held in enumerate(sums) if held > SURGE_CHARS}
+    surging = {lines[k].article for k, held in enumerate(sums) if held > SURGE_CHARS}
     # Beside a story that stands in no article of its own, short articles headed by a link announce other pages.
     teasers = set()
     if any(articles[number] != "article" for number in surging):
-        heads = [next((k for k in own if lines[k][1]), None) for own in places]
-        teasers = {number for number, k in enumerate(heads) if k is not None and not lengths[k] and articles[number] == "article"} - surging
+        teasers = {number for number, k in heads.items() if not lengths[k] and articles[number] == "article"} - surging
     surge = SURGE_CHARS * (ARTICLE_WEIGHT if surging - {0} else 1)
-    kept, inside = [], False
-    for k, (text, usable, article, _) in enumerate(lines):
-        if article:
-            inside = False
-            if usable and article not in teasers:
-                kept.append(text)
+    kept: list[str] = []
+    inside, gap, depth, lowest = False, 0, 0, 0
+    for line, length, held in zip(lines, lengths, sums):
+        lowest = min(lowest, line.lowest)
+        if line.article or not length:
+            if line.usable and line.article and line.article not in teasers:
+                kept.append(line.text)
+            gap += 1
             continue
-        # Text begins where a window holds enough of it and ends where the windows run empty.
-        inside = (inside and sums[k] > 0) or (sums[k] > surge and lengths[k] > 0)
-        if inside and lengths[k]:
-            kept.append(text)
+        # Text begins where a window holds enough of it and ends at a gap, unless the element that holds it goes on.
+        inside = inside and (gap < WINDOW_LINES or lowest >= depth)
+        if held > surge:
+            depth = min(depth, lowest) if inside else line.depth - 1
+            inside = True
+        if inside:
+            kept.append(line.text)
+            gap, lowest = 0, line.depth
+        else:
+            gap += 1
     if not kept:
-        kept = [line[0] for line, length in zip(lines, lengths) if length]
+        kept = [line.text for line, length in zip(lines, lengths) if length]
     return "\n".join(kept)
 
 

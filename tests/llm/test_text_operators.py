@@ -119,6 +119,18 @@ def test_main_text_in_wrappers_named_after_the_layout(page):
     assert pages.main_text(page.format(*story)).split("\n") == story
 
 
+@pytest.mark.parametrize("box", [
+    "<div class='ad'><p>Buy</p><p>now</p><p>here</p></div>",
+    "<ul>" + "<li><a href='/'>Another story</a></li>" * 4 + "</ul>",
+    "<form><p>Name</p><p>Mail</p><p>Send</p></form>",
+])
+def test_main_text_goes_on_after_a_box(box):
+    story = [("The mill by the river " * 8).strip(), "It closed.", "Nobody came."]
+    links = "<ul>" + "<li><a href='/'>Imprint</a></li>" * 4 + "</ul>"
+    page = f"<div><p>{story[0]}</p>{box}<p>{story[1]}</p><p>{story[2]}</p></div>{links}<div><p>Made by us</p></div>"
+    assert pages.main_text(page).split("\n") == story
+
+
 def test_toxicity_learns_which_words_matter(spark, prose):
     # Made-up training texts; the two marked words stand for abuse.
     texts = [prose(k, 60) for k in range(300)]
