@@ -1,7 +1,7 @@
 """Toxicity scores from how well two zstandard dictionaries compress a text.
 
-One dictionary holds what is typical of texts labelled toxic, the other what
-is typical of ordinary texts.  Every window of a few words is compressed with
+Both dictionaries hold common words of ordinary texts, and one also the words
+and phrases that are typical of texts labelled toxic.  Every window of a few words is compressed with
 both; a window that the toxic dictionary makes clearly shorter counts as
 evidence, and a text's evidence is turned into a probability that was
 calibrated on labelled texts.
@@ -10,7 +10,7 @@ calibrated on labelled texts.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +24,14 @@ from tablewright.llm.phrases import words
 from tablewright.llm.storage import slices
 from tablewright.sources.tables import read_table
 
-#: Words in a window.
+#: Words in a window, which starts in the middle of the one before, and in the longest phrase that is learned.
 WINDOW = 4
 #: Starts every window and ends both dictionaries, so that even a short window is compressed and not stored as it is.
 FRAME = b"<0123456789abcdefghijklm>"
 #: Bytes by which the toxic dictionary must make a window shorter before it counts.
 MARGIN = 2
+#: Common ordinary words that both dictionaries hold.
+SHARED_WORDS = 4000
 
 
 @dataclass
@@ -56,7 +58,7 @@ def evidence(texts: list[str | None], model: ToxicityModel) -> np.ndarray:
     for k, text in enumerate(texts):
         found = words(text)
         saved = 0
-        for at in range(0, len(found), WINDOW):
+        for at in range(0, max(1, len(found) - WINDOW // 2), WINDOW // 2):
             window = b"%b %b " % (FRAME, b" ".join(found[at:at + WINDOW]))
             saved += max(0, len(ordinary(window)) - len(toxic(window)) - MARGIN)
         out[k] = saved, 100 * saved / max(1, len(found))
@@ -69,40 +71,78 @@ def probability(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return weights[-1] + (1 - weights[-1]) * curve
 
 
-def word_spread(texts: list[str]) -> Counter:
-    """In how many texts each word occurs, not counting places whose neighbouring words were seen before (copies)."""
-    seen: set[tuple[bytes, bytes, bytes]] = set()
-    spread: Counter = Counter()
+def spread(texts: list[str], size: int = 1, wanted: Callable[[tuple[bytes, ...]], bool] | None = None) -> Counter:
+    """In how many texts each phrase of ``size`` words occurs, not counting places whose surroundings were seen before (copies)."""
+    seen: set[tuple[bytes, ...]] = set()
+    counts: Counter = Counter()
     for text in texts:
-        found = [b"", *words(text), b""]
-        places = set(zip(found, found[1:], found[2:])) - seen
+        found = words(text)
+        # The words some way off tell a copied text from a phrase that many texts use.
+        before, after = found[:1] * 8 + found, found + found[-1:] * 8
+        places = {place for place in zip(before, *[found[k:] for k in range(size)], after[size + 7:]) if wanted is None or wanted(place[1:-1])} - seen
         seen |= places
-        spread.update({middle for _, middle, _ in places if len(middle) > 2})
-    return spread
+        counts.update({place[1:-1] for place in places})
+    return counts
+
+
+def log_likelihood(toxic: int, ordinary: int, n_toxic: int, n_ordinary: int) -> float:
+    """How surely a phrase is more widespread in toxic texts (the G statistic); 0 if it is not."""
+    if toxic * n_ordinary <= ordinary * n_toxic:
+        return 0.0
+    share, total = (toxic + ordinary) / (n_toxic + n_ordinary), 0.0
+    for held, texts in ((toxic, n_toxic), (ordinary, n_ordinary)):
+        total += held * np.log(held / (texts * share)) if held else 0.0
+        total += (texts - held) * np.log((texts - held) / (texts * (1 - share))) if held < texts else 0.0
+    return 2 * total
+
+
+def toxic_phrases(toxic_texts: list[str], ordinary_texts: list[str], ordinary: Counter) -> list[bytes]:
+    """All words and phrases that are significantly more widespread in toxic texts, the surest last; of one within another, the surer."""
+    sizes = len(toxic_texts), len(ordinary_texts)
+    found: dict[tuple[bytes, ...], float] = {}
+    counts = spread(toxic_texts)
+    for size in range(1, WINDOW + 1):
+        # The limit allows for the number of phrases that are looked at.
+        limit = 2 * np.log(20 * max(1, len(counts)))
+        least = next((n for n in range(1, sizes[0] + 1) if log_likelihood(n, 0, *sizes) > limit), sizes[0] + 1)
+        common = {phrase for phrase, n in counts.items() if n >= least}
+        others = ordinary if size == 1 else spread(ordinary_texts, size, common.__contains__)
+        found |= {phrase: value for phrase in common if (value := log_likelihood(counts[phrase], others[phrase], *sizes)) > limit}
+        if size == WINDOW or not common:
+            break
+        counts = spread(toxic_texts, size + 1, lambda phrase: phrase[1:] in common and phrase[:-1] in common)
+    parts = lambda phrase: {phrase[a:b] for a in range(len(phrase)) for b in range(a + 1, len(phrase) + 1)}
+    kept: list[tuple[bytes, ...]] = []
+    taken: set[tuple[bytes, ...]] = set()
+    held: set[tuple[bytes, ...]] = set()
+    for phrase in sorted(found, key=lambda phrase: (-found[phrase], -len(phrase), phrase)):
+        if phrase not in held and taken.isdisjoint(parts(phrase)):
+            kept.append(phrase)
+            taken.add(phrase)
+            held |= parts(phrase)
+    return [b" ".join(phrase) for phrase in reversed(kept)]
 
 
 def train(texts: list[str], labels: list[int], dictionary_bytes: int = 16384) -> ToxicityModel:
     """Fit the dictionaries and the calibration to labelled texts.
 
-    The toxic dictionary gets the words that are at least eight times as
-    widespread in toxic texts as in ordinary ones, the strongest last; the
-    ordinary dictionary gets common ordinary words in their place, and both
-    share further common words.  Without texts of both kinds the score is
+    Both dictionaries share the common words of ordinary texts, so that a
+    window gains nothing from the toxic one by merely looking like its
+    language.  The toxic dictionary adds up to ``dictionary_bytes`` of the words
+    and phrases that are typical of toxic texts, and the ordinary one further
+    ordinary words in their place.  Without texts of both kinds the score is
     the smoothed share of toxic labels.
     """
     flags = np.array(labels, dtype=float)
     toxic_texts, ordinary_texts = ([t for t, y in zip(texts, labels) if y == kind] for kind in (1, 0))
-    toxic, ordinary = word_spread(toxic_texts), word_spread(ordinary_texts)
-    least = max(3, len(toxic_texts) // 100)
-    ratio = {w: n * len(ordinary_texts) / (len(toxic_texts) * (ordinary[w] + 1)) for w, n in toxic.items() if n >= least}
-    marks = [w for w in ratio if ratio[w] >= 8]
-    widest = max((toxic[w] for w in marks), default=0)
-    marks = sorted((w for w in marks if 5 * toxic[w] >= widest), key=lambda w: (toxic[w], w))
-    common = [w for w, _ in sorted(ordinary.items(), key=lambda x: (-x[1], x[0]))]
-    own = b"".join(b" %b " % w for w in marks)[-dictionary_bytes:]
-    filler = b"".join(b" %b " % w for w in common[100:100 + 2 * len(marks) + 50])[:len(own)].ljust(len(own))
-    shared = b"".join(b" %b " % w for w in reversed(common[:100]))
-    model = ToxicityModel(shared + filler + FRAME, shared + own + FRAME, np.array([np.log((flags.sum() + 1) / (len(flags) - flags.sum() + 1)), 0.0, 0.0, 0.0]))
+    ordinary = spread(ordinary_texts)
+    marks = toxic_phrases(toxic_texts, ordinary_texts, ordinary) if toxic_texts and ordinary_texts else []
+    own = b"".join(b" %b " % phrase for phrase in marks)[-dictionary_bytes:]
+    known = set(marks)
+    common = [word for word, in sorted(ordinary, key=lambda phrase: (-ordinary[phrase], phrase)) if word not in known]
+    shared = b"".join(b" %b " % word for word in reversed(common[:SHARED_WORDS]))
+    filler = b"".join(b" %b " % word for word in common[SHARED_WORDS:SHARED_WORDS + len(own)])[:len(own)].ljust(len(own))
+    model = ToxicityModel(filler + shared + FRAME, own + shared + FRAME, np.array([np.log((flags.sum() + 1) / (len(flags) - flags.sum() + 1)), 0.0, 0.0, 0.0]))
     if not toxic_texts or not ordinary_texts:
         return model
     # A logistic curve above a floor: some labels say toxic without any evidence in the text, and

@@ -142,6 +142,19 @@ def test_toxicity_learns_which_words_matter(spark, prose):
     assert got[2] > 0.7 > 0.3 > max(got[1], got[3], got[4]) and toxicity.train([], []).weights is not None
 
 
+def test_toxicity_learns_rarer_words_and_phrases(prose):
+    # Made-up training texts: one invented word of abuse is common, another rare, and a threat is made of ordinary words.
+    ordinary = [prose(k, 60) + " we will find the way to you" for k in range(600)]
+    add = lambda k: " blarghful" if k % 10 < 7 else " snorkwitted" if k % 10 == 7 else " find you we will"
+    toxic = [prose(1000 + k, 60) + add(k) + " " + prose(2000 + k, 20) for k in range(300)]
+    found = toxicity.toxic_phrases(toxic, ordinary, toxicity.spread(ordinary))
+    assert {b"blarghful", b"snorkwitted", b"find you we will"} <= set(found)
+    model = toxicity.train(ordinary + toxic, [0] * 600 + [1] * 300)
+    new = [prose(5000, 60)] + [prose(5001 + k, 60) + add(k) + " " + prose(6000, 20) for k in (0, 7, 8)]
+    scores = toxicity.probability(toxicity.evidence(new, model), model.weights)
+    assert min(scores[1:]) > 0.5 > scores[0]
+
+
 def test_languages_of_mixed_text(spark):
     english = "the house and the garden with their water where children were playing this morning before lunch " * 9
     german = "das haus und der garten mit wasser wo die kinder heute morgen vor dem mittagessen spielten " * 9
