@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.notices import NOTICES
+from tablewright.llm.notices import NOTICES, PHRASES, whole_texts
 from tablewright.llm.phrases import words
 from tablewright.llm.shingles import mix
 from tablewright.llm.storage import slices
@@ -50,9 +50,10 @@ def rolled(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 class Templates:
-    """Templates in classes of equal shingle length and similar size, with the MinHash bands of each."""
+    """Templates in classes of equal shingle length and similar size, with the MinHash bands of each, and phrases by their number of words."""
 
-    def __init__(self, notices: dict[str, list[str]]):
+    def __init__(self, notices: dict[str, list[str]], phrases: dict[str, list[str]] | None = None):
+        self.phrases: dict[int, dict[int, str]] = {}
         self.classes: dict[tuple[int, int], list[tuple[str, np.ndarray, np.ndarray]]] = {}
         known: dict[bytes, int] = {}
         for name, texts in notices.items():
@@ -66,21 +67,40 @@ class Templates:
                 block = 1 << int(len(own) - 1).bit_length()
                 lowest = (own[:, None] * _SEEDS).min(axis=0)
                 self.classes.setdefault((size, block), []).append((name, own, lowest))
-
-
-def find_notices(hashes: np.ndarray, starts: np.ndarray, templates: Templates) -> Iterator[tuple[int, float, str, int, int]]:
-    """``(text number, share contained, notice, first word, end word)`` for the words of many texts end to end."""
-    for (size, block), own in templates.classes.items():
+        for name, texts in (phrases or {}).items():
+            for text in texts:
+                hashes = word_hashes(words(text), known)
+                self.phrases.setdefault(len(hashes), {})[int(rolled(hashes, len(hashes))[0])] = name
+
+
+def find_notices(hashes: np.ndarray, starts: np.ndarray, templates: Templates) -> Iterator[tuple[int, int, float, str, int, int]]:
+    """``(text number, words matched less words missing, share contained, notice, first word, end word)`` for the words of many texts end to end."""
+    for size, names in templates.phrases.items():
+        runs = rolled(hashes, size)
+        for at in np.flatnonzero(np.isin(runs, np.fromiter(names, np.uint64, len(names)))):
+            text = int(np.searchsorted(starts, at, side="right")) - 1
+            if at + size <= starts[text + 1]:
+                yield text, size, 1.0, names[int(runs[at])], int(at - starts[text]), int(at + size - starts[text])
+    for size in {size for size, _ in templates.classes}:
         shingles = rolled(hashes, size)
-        if not len(shingles):
-            continue
-        cuts = np.arange(0, len(shingles), block)
-        met = np.zeros((len(own), len(cuts)), bool)
-        for band, seed in enumerate(_SEEDS):
-            low = np.minimum.reduceat(shingles * seed, cuts)
-            low[:-1] = np.minimum(low[:-1], low[1:])
+        if len(shingles):
+            yield from near_notices(shingles, starts, templates, size)
+
+
+def near_notices(shingles: np.ndarray, starts: np.ndarray, templates: Templates, size: int) -> Iterator[tuple[int, int, float, str, int, int]]:
+    """The templates with shingles of ``size`` words that the texts contain well enough."""
+    classes = sorted(((block, own) for (length, block), own in templates.classes.items() if length == size), key=lambda x: x[0])
+    hits = [np.zeros((len(own), -(-len(shingles) // block)), bool) for block, own in classes]
+    for band, seed in enumerate(_SEEDS):
+        low, width = shingles * seed, 1
+        for (block, own), met in zip(classes, hits):
+            # The lowest hashes of wide blocks come from those of the narrower ones before.
+            low, width = np.minimum.reduceat(low, np.arange(0, len(low), block // width)), block
+            pairs = np.append(np.minimum(low[:-1], low[1:]), low[-1:])
             for k, (_, _, lowest) in enumerate(own):
-                met[k] |= low == lowest[band]
+                met[k] |= pairs == lowest[band]
+    for (block, own), met in zip(classes, hits):
+        cuts = np.arange(0, len(shingles), block)
         for k, window in zip(*np.nonzero(met)):
             name, wanted, _ = own[k]
             begin, end = int(cuts[window]), min(int(cuts[window]) + 2 * block, len(shingles))
@@ -91,7 +111,14 @@ def find_notices(hashes: np.ndarray, starts: np.ndarray, templates: Templates) -
                 held = a + np.flatnonzero(np.isin(shingles[a:max(a, b)], wanted))
                 share = len(np.unique(shingles[held])) / len(wanted)
                 if share >= CONTAINED:
-                    yield int(text), share, name, int(held[0] - starts[text]), int(held[-1] + size - starts[text])
+                    matched = round(share * len(wanted))
+                    yield int(text), 2 * matched - len(wanted) + size - 1, share, name, int(held[0] - starts[text]), int(held[-1] + size - starts[text])
+
+
+def default_templates() -> Templates:
+    """Whole texts, notices and short forms of common licences."""
+    texts = whole_texts()
+    return Templates({name: NOTICES.get(name, []) + texts.get(name, []) for name in [*NOTICES, *(texts.keys() - NOTICES.keys())]}, PHRASES)
 
 
 def scan_licenses(documents: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
@@ -101,9 +128,9 @@ def scan_licenses(documents: DataFrame, notices: dict[str, list[str]] | None = N
     Returns ``doc_id``, ``licenses`` (the names found, sorted) and
     ``matches``: where each notice stands and the share of the template's
     shingles found there.  Where notices overlap (as versions of one licence
-    do), the best match counts.  A null or empty text has none.
+    do), the one with most matching words counts.  A null or empty text has none.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(Templates(NOTICES if notices is None else notices))
+    shared = documents.sparkSession.sparkContext.broadcast(default_templates() if notices is None else Templates(notices))
     kind = pa.list_(pa.struct([("license", pa.string()), ("first_word", pa.int64()), ("end_word", pa.int64()), ("contained", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +139,7 @@ def scan_licenses(documents: DataFrame, notices: dict[str, list[str]] | None = N
             starts = np.append(0, np.cumsum([len(w) for w in found]))
             matches: list[list[dict]] = [[] for _ in found]
             hits = set(find_notices(word_hashes([w for own in found for w in own], {}), starts, shared.value))
-            for text, share, name, begin, end in sorted(hits, key=lambda hit: (hit[0], -hit[1], hit[3], hit[2])):
+            for text, _, share, name, begin, end in sorted(hits, key=lambda hit: (hit[0], -hit[1], -hit[2], hit[4], hit[3])):
                 if all(end <= other["first_word"] or begin >= other["end_word"] for other in matches[text]):
                     matches[text].append({"license": name, "first_word": begin, "end_word": end, "contained": share})
             names = [sorted({m["license"] for m in own}) for own in matches]

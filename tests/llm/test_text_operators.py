@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tablewright.llm import bpe, languages, licenses, pages, phrases, quality, repeats, shingles, toxicity, vectors
+from tablewright.llm.notices import whole_texts
 
 
 def groups(nodes, links):
@@ -182,6 +183,18 @@ def test_licenses(spark, prose):
     assert got == {1: ["MIT", "all-rights-reserved"], 2: ["GPL-3.0"], 3: [], 4: []}
 
 
+def test_licenses_of_whole_texts_and_usual_notices(spark, prose):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    want = {
+        "This project is licensed under the MIT License": "MIT", gnu.format("Affero "): "AGPL-3.0", gnu.format("Lesser "): "LGPL-3.0", gnu.format(""): "GPL-3.0",
+        "Photos are available under CC BY-ND 4.0.": "CC-BY-ND-4.0", "Text under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 licence": "CC-BY-NC-SA-3.0",
+        "SPDX-License-Identifier: MPL-2.0": "MPL-2.0", "Released under the ISC license.": "ISC", **{text: name for name, (text,) in whole_texts().items()},
+    }
+    rows = [(k, f"{prose(k, 30)} {text} {prose(k + 99, 30)}") for k, text in enumerate(want)]
+    got = {r.doc_id: r.licenses for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {k: [name] for k, name in enumerate(want.values())}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert shingles.similarity_groups(none).count() == 0
