@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tablewright.sources.tables import materialize
 from tablewright.workspace import fresh_dir
@@ -61,3 +62,21 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
 def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """Tasks for ``rows`` rows at ``rows_per_task`` each; at least the session's shuffle partitions."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_task))
+
+
+def deal_blocks(texts: DataFrame, size: Column, limit: int, groups: int = 256) -> tuple[DataFrame, int]:
+    """Deal distinct rows to numbered blocks, in the column ``block``, and tell how many there are.
+
+    The sizes of a block's rows add up to at most ``limit`` and one row more,
+    whatever their number, so a block can be sent to every task.
+    """
+    texts = texts.withColumns({"_size": size.cast("long"), "_group": F.pmod(F.xxhash64(*texts.columns), F.lit(groups))})
+    sums = dict(texts.groupBy("_group").agg(F.sum("_size")).collect())
+    before, total = {}, 0
+    for group, own in sums.items():
+        before[group] = total
+        total += own
+    start = F.create_map(*[F.lit(x) for pair in (before or {0: 0}).items() for x in pair])[F.col("_group")]
+    running = F.sum("_size").over(Window.partitionBy("_group").orderBy(*texts.columns).rowsBetween(Window.unboundedPreceding, -1))
+    block = ((start + F.coalesce(running, F.lit(0))) / F.lit(limit)).cast("int")
+    return texts.withColumn("block", block).drop("_size", "_group"), 1 + total // limit
