@@ -45,13 +45,14 @@ def test_ranks_equal_brute_force(spark, corpus, prose, monkeypatch):
 
 
 def test_short_vectors_are_skipped(prose):
-    texts = [prose(k, 60) if k % 50 else prose(1, 60) for k in range(3000)]
+    texts = [(prose(k, 60) if k % 3 == 0 else prose(k, 3)) if k % 50 else prose(1, 60) for k in range(3000)]
     number, rows = {}, []
     for k, text in enumerate(texts):
         for term, times in Counter(terms(text)).items():
             rows.append((k, number.setdefault(term, len(number)), times))
     row, term, times = np.array(rows).T
-    impacts = lexical.Impacts(len(texts), 60 * len(texts), np.bincount(term)).of(term, times, np.full(len(row), 60))
+    n = np.bincount(row, times)
+    impacts = lexical.Impacts(len(texts), int(n.sum()), np.bincount(term)).of(term, times, n[row].astype(int))
     length = np.sqrt(np.bincount(row, impacts.astype(float) ** 2))
     order = np.argsort(-length)
     item = np.unique(term[row == 0])
