@@ -150,22 +150,32 @@ def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()))
 
 
-def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def spell(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.StringArray:
+    """The text of each list of token ids."""
+    pieces = vocabulary.pieces
+    return pa.array([b"".join([pieces[i] for i in row.values.to_numpy()]).decode("utf-8", "replace") if row.is_valid else "" for row in lists], pa.string())
+
+
+def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """Add the column ``ids`` with the token ids of ``text``.
 
     A null or empty text gets an empty list.  Special tokens of the
-    vocabulary are one id wherever their string stands.  All other columns
-    stay as they are; a column already named ``ids`` is replaced.
+    vocabulary are one id wherever their string stands.  With ``decoded``, a
+    column of that name has the text that the ids spell, as ``decode`` gives
+    it, without another pass over the rows.  All other columns stay as they
+    are; columns already named so are replaced.
     """
-    keep = [f for f in df.schema.fields if f.name != ids]
+    keep = [f for f in df.schema.fields if f.name not in (ids, decoded)]
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
         for part in slices(batches, text):
             column = part.column(part.schema.get_field_index(text)).to_pylist()
-            yield pa.RecordBatch.from_arrays([*part.columns, encode_texts(column, shared.value)], names=[*part.schema.names, ids])
+            found = encode_texts(column, shared.value)
+            texts = {decoded: spell(found, shared.value)} if decoded else {}
+            yield pa.RecordBatch.from_arrays([*part.columns, found, *texts.values()], names=[*part.schema.names, ids, *texts])
 
-    schema = StructType([*keep, StructField(ids, ArrayType(IntegerType(), False), False)])
+    schema = StructType([*keep, StructField(ids, ArrayType(IntegerType(), False), False), *([StructField(decoded, StringType(), False)] if decoded else [])])
     return df.select(*[F.col(f"`{f.name}`") for f in keep]).mapInArrow(run, schema)
 
 
@@ -179,11 +189,9 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", text:
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
-        pieces = shared.value.pieces
         for batch in batches:
-            lists = batch.column(batch.schema.get_field_index(ids))
-            texts = [b"".join([pieces[i] for i in row.values.to_numpy()]).decode("utf-8", "replace") if row.is_valid else "" for row in lists]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text])
+            texts = spell(batch.column(batch.schema.get_field_index(ids)), shared.value)
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, text])
 
     schema = StructType([*keep, StructField(text, StringType(), False)])
     return df.select(*[F.col(f"`{f.name}`") for f in keep]).mapInArrow(run, schema)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.storage import Scratch
@@ -17,6 +17,17 @@ from tablewright.llm.storage import Scratch
 KEY = "_key"
 
 
+def pack(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns in one, ``others``, so that their names clash with nothing."""
+    others = [F.col(f"`{c}`") for c in documents.columns if c != "text"]
+    return documents.select(F.struct(*others).alias("others"), "doc_id", "text")
+
+
+def unpack(columns: list[str]) -> list[Column]:
+    """The original ``columns`` of packed documents, with the text that they have now."""
+    return [F.col("text") if c == "text" else F.col(f"others.`{c}`").alias(c) for c in columns]
+
+
 def add_keys(rows: DataFrame, id_: str, *content: str) -> tuple[DataFrame, bool]:
     """Add the column ``_key``, a long that only rows of equal id and ``content`` share, and tell whether all ids are unique.
 

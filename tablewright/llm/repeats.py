@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.keys import KEY, add_keys
+from tablewright.llm.keys import KEY, add_keys, pack, unpack
 from tablewright.llm.storage import Scratch, slices, task_count
 from tablewright.sources.tables import read_table
 
@@ -28,6 +28,8 @@ from tablewright.sources.tables import read_table
 LEAD = 32
 #: Suffixes in a bucket, each of at most about twice the string length.
 BUCKET_ROWS = 100_000
+#: Bytes of text in which anchors are looked for at once; this takes about 60 times as much memory.
+ANCHOR_BYTES = 1 << 19
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -75,6 +77,17 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return hashes[at[first]], text, at[first] - starts[text], inside[first], inside[last]
 
 
+def overlapping_pieces(texts: list[bytes], length: int) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Cut long texts so that each string of ``length`` bytes lies in one piece: the pieces, their text's number and their start."""
+    pieces, owner, begin = [], [], []
+    for k, text in enumerate(texts):
+        for at in range(0, max(1, len(text) - length + 1), ANCHOR_BYTES):
+            pieces.append(text[at:at + ANCHOR_BYTES + length - 1])
+            owner.append(k)
+            begin.append(at)
+    return pieces, np.array(owner, np.int64), np.array(begin, np.int64)
+
+
 def suffix_order(matrix: np.ndarray) -> np.ndarray:
     """Order of equally long rows of unsigned 64-bit characters by multikey quicksort.
 
@@ -106,12 +119,17 @@ def candidate_anchors(documents: DataFrame, length: int) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
-            hashes, text, at, first, last = anchors([(t or "").encode() for t in part.column(1).to_pylist()], length)
-            doc_ids = part.column(0).to_numpy(zero_copy_only=False)[text].astype(np.int64)
-            # 48 bits tell leads apart well enough here: a chance match only lets an anchor through to the exact comparison.
-            lead = (hashes >> np.uint64(16)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(lead), pa.array(doc_ids), pa.array((at << 16) + ((at - first) << 8) + last - first)], names=["lead", "doc_id", "place"])
+        for part in slices(batches, "text", ANCHOR_BYTES):
+            doc_ids = part.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            pieces, owner, begin = overlapping_pieces([(t or "").encode() for t in part.column(1).to_pylist()], length)
+            # The texts of a slice are short or only one, whose pieces are taken one by one.
+            step = len(pieces) if len(doc_ids) > 1 else 1
+            for k in range(0, len(pieces), step):
+                hashes, piece, at, first, last = anchors(pieces[k:k + step], length)
+                at, back, more = at + begin[k + piece], at - first, last - first
+                # 48 bits tell leads apart well enough here: a chance match only lets an anchor through to the exact comparison.
+                lead = (hashes >> np.uint64(16)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(lead), pa.array(doc_ids[owner[k + piece]]), pa.array((at << 16) + (back << 8) + more)], names=["lead", "doc_id", "place"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, previous, edge = None, None, True
@@ -133,6 +151,14 @@ def candidate_anchors(documents: DataFrame, length: int) -> DataFrame:
     return dealt.mapInArrow(repeated, "doc_id long, place long")
 
 
+def later_copies(documents: DataFrame, length: int) -> DataFrame:
+    """Documents of ``length`` bytes or more whose whole text an earlier one has: ``doc_id`` and ``n_bytes``."""
+    size = F.octet_length("text").cast("long")
+    texts = documents.where(size >= length).select("doc_id", size.alias("n_bytes"), F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return texts.join(first, "digest").where("doc_id != first").select("doc_id", "n_bytes")
+
+
 def anchored_suffixes(documents: DataFrame, candidates: DataFrame, length: int) -> DataFrame:
     """For each candidate the bytes that its strings span, from the anchor on and then those before it."""
 
@@ -213,7 +239,9 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     if not LEAD <= length < LEAD + 256:
         raise ValueError(f"length must be from {LEAD} to {LEAD + 255} bytes")
-    candidates = scratch.store(candidate_anchors(documents, length), "candidates")
+    # All of a later copy is a repeat, whatever else it shares with others.
+    copies = scratch.store(later_copies(documents, length), "copies")
+    candidates = scratch.store(candidate_anchors(documents, length).join(copies, "doc_id", "left_anti"), "candidates")
     suffixes = anchored_suffixes(documents, candidates, length)
     buckets = task_count(documents.sparkSession, candidates.count(), BUCKET_ROWS)
 
@@ -226,11 +254,12 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
 
     dealt = suffixes.repartitionByRange(buckets, "suffix", "before", "more", "doc_id", "at")
     found = scratch.store(dealt.mapInArrow(compare, "doc_id long, first long, last long, string binary"), "found")
+    scratch.drop("candidates")
     edges = found.where("string is not null")
     earliest = scratch.store(edges.groupBy("string").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n"), "earliest")
     across = edges.join(earliest, "string").where(F.struct("doc_id", "first") != F.col("earliest")).select("doc_id", "first", "last")
-    scratch.drop("candidates")
-    return found.where("string is null").select("doc_id", "first", "last").union(across).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("starts"))
+    whole = copies.select("doc_id", F.lit(0).cast("long").alias("first"), (F.col("n_bytes") - length).alias("last"))
+    return found.where("string is null").select("doc_id", "first", "last").union(across).union(whole).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("starts"))
 
 
 def kept_bytes(data: bytes, starts: list[dict], length: int) -> tuple[bytes, int]:
@@ -249,30 +278,30 @@ def remove_repeats(documents: DataFrame, length: int = 100, as_text: bool = Fals
     """Cut every byte that a string of ``length`` bytes covers which also starts earlier in the corpus.
 
     Adds ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and
-    ``n_spans`` (separate cuts) to all columns of ``documents``.  A null text
-    counts as empty.  With ``as_text`` the remaining bytes come as a string,
+    ``n_spans`` (separate cuts) to all columns of ``documents``; columns
+    already named so are replaced.  A null text counts as empty.  With ``as_text`` the remaining bytes come as a string,
     without the parts of characters that a cut went through.  Rows of equal
     ``doc_id`` and text are one document.  Rows without an id and rows whose
     id stands at several texts count as later than all others.
     """
-    added = ["kept", "n_bytes", "n_removed", "n_spans"]
-    own = [c for c in documents.columns if c not in (*added, "starts")]
-    keyed, unique = add_keys(documents.select(*own), "doc_id", "text")
+    packed = pack(documents)
+    keyed, unique = add_keys(packed, "doc_id", "text")
     once = keyed if unique else keyed.dropDuplicates([KEY])
     spans = repeated_spans(once.select(F.col(KEY).alias("doc_id"), "text"), length).withColumnRenamed("doc_id", KEY)
-    joined = keyed.join(spans, KEY, "left").select(*own, "starts")
+    joined = keyed.join(spans, KEY, "left").select("others", "text", "starts")
+    added = {"kept": "string" if as_text else "binary", "n_bytes": "long", "n_removed": "long", "n_spans": "long"}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            texts = [(t or "").encode() for t in part.column(own.index("text")).to_pylist()]
-            results = [kept_bytes(t, s or [], length) for t, s in zip(texts, part.column(len(own)).to_pylist())]
+            texts = [(t or "").encode() for t in part.column(1).to_pylist()]
+            results = [kept_bytes(t, s or [], length) for t, s in zip(texts, part.column(2).to_pylist())]
             columns = [pa.array([k.decode("utf-8", "ignore") if as_text else k for k, _ in results]), pa.array([len(t) for t in texts]), pa.array([len(t) - len(k) for t, (k, _) in zip(texts, results)]), pa.array([n for _, n in results])]
-            yield pa.RecordBatch.from_arrays([*part.columns[:len(own)], *columns], names=[*own, *added])
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], *columns], names=["others", "text", *added])
 
-    schema = documents.select(*own).schema
-    for name, kind in zip(added, ("string" if as_text else "binary", "long", "long", "long")):
+    schema = packed.select("others", "text").schema
+    for name, kind in added.items():
         schema = schema.add(name, kind)
-    return joined.mapInArrow(cut, schema)
+    return joined.mapInArrow(cut, schema).select(*unpack([c for c in documents.columns if c not in added]), *added)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

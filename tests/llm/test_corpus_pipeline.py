@@ -76,3 +76,15 @@ def test_rows_without_own_id_have_their_own_results(spark, folder, prose):
     rows = [(None, [1.0, 0.0], 1), (3, [1.0, 0.0], 1), (3, [0.0, 1.0], 1), (None, [0.0, -1.0], 1), (5, [0.0, 1.0], 1)]
     got = vectors.similar_vectors(spark.createDataFrame(rows, "vec_id int, embedding array<float>, label int")).collect()
     assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in got) == [(0, 0, 0, False), (0, 1, 3, False), (3, 1, 3, True), (3, 1, 3, True), (5, 1, 3, False)]
+
+
+def test_stages_keep_columns_of_any_name(spark, folder):
+    names = ["_id", "_n", "_key", "starts", "kept", "n_removed", "toxicity", "others", "score"]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *[f"concat('{name} ', doc_id) as {name}" for name in names])
+    for stage, apply in corpus_pipeline.STAGES[:-1]:
+        kept = apply(spark, docs, folder)
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert len(rows) > 5, stage
+        for r in rows:
+            assert all(r[name] == (None if r.doc_id is None else f"{name} {r.doc_id}") for name in names), stage

@@ -50,6 +50,17 @@ def test_repeated_bytes(corpus):
     assert {r.kept for r in repeats.remove_repeats(corpus, as_text=True).collect()} == {k.decode("utf-8", "ignore") for k, _, _ in want.values()}
 
 
+def test_repeated_bytes_of_very_long_texts(spark, prose, monkeypatch):
+    # The long text is cut into pieces, and the repeated passage lies across the border of two.
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", 5000)
+    passage, long_ = prose(1, 60), prose(2, 9000)
+    long_ = long_[:9900] + passage + long_[9900:] + passage
+    rows = [(1, passage), (2, long_), (3, long_), (4, long_[7000:21000]), (5, None)]
+    got = {r.doc_id: (bytes(r.kept).decode("utf-8", "ignore"), r.n_spans) for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got[3] == ("", 1) and got[4] == ("", 1) and got[1] == (passage, 0) and got[5] == ("", 0)
+    assert got[2][1] == 2 and passage[20:-20] not in got[2][0] and abs(len(got[2][0]) - len(long_) + 2 * len(passage)) < 9
+
+
 def test_phrases(spark, corpus, prose):
     # Made-up test items: a passage of a document, a short item, and ones that occur nowhere.
     items = [(1, re.sub("[a-z]+", lambda m: m[0].upper(), " ".join(prose(5, 4000).split()[700:730]))), (2, "one, two"), (3, prose(77, 30)), (4, None), (5, "?"), (6, prose(2, 40))]
