@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import bpe, phrases, repeats, shingles, toxicity
-from tablewright.llm.keys import KEY, add_keys
+from tablewright.llm.keys import KEY, add_keys, pack, unpack
 from tablewright.llm.storage import Scratch
 from tablewright.sources.tables import read_table
 
@@ -22,41 +22,40 @@ from tablewright.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.7, learned from the labels outside the held-out third."""
     model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"), ~toxicity.held_out())
-    return toxicity.score_toxicity(docs, model, "toxicity").where("toxicity < 0.7").select(docs.columns)
+    return toxicity.score_toxicity(pack(docs), model, "toxicity").where("toxicity < 0.7").select(unpack(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group linked by a 5-word-shingle similarity of 0.8 or more."""
-    keyed, unique = add_keys(docs, "doc_id", "text")
+    keyed, unique = add_keys(pack(docs), "doc_id", "text")
     if not unique:
         has_text = F.length("text") > 0
         keyed = keyed.where(has_text).dropDuplicates([KEY]).union(keyed.where(~F.coalesce(has_text, F.lit(False))))
     groups = shingles.similarity_groups(keyed, doc_id=KEY, n=5, percent=80)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(KEY))
-    return keyed.join(first, KEY, "left_semi").select(docs.columns)
+    return keyed.join(first, KEY, "left_semi").select(unpack(docs.columns))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the 100-byte strings that start earlier in the corpus; ``n_chars`` follows the text."""
-    cut = repeats.remove_repeats(docs, as_text=True)
+    cut = repeats.remove_repeats(pack(docs), as_text=True)
     changed = F.col("n_removed") > 0
-    return cut.withColumns({
-        "text": F.when(changed, F.col("kept")).otherwise(F.col("text")),
-        "n_chars": F.when(changed, F.length("kept").cast("long")).otherwise(F.col("n_chars")),
-    }).select(docs.columns)
+    cut = cut.withColumn("text", F.when(changed, F.col("kept")).otherwise(F.col("text")))
+    length = F.when(changed, F.length("text").cast("long")).otherwise(F.col("others.n_chars"))
+    return cut.select([length.alias(c) if c == "n_chars" else own for c, own in zip(docs.columns, unpack(docs.columns))])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark passage of ten words."""
-    keyed, _ = add_keys(docs, "doc_id", "text")
+    keyed, _ = add_keys(pack(docs), "doc_id", "text")
     found = phrases.contamination(keyed.select(F.col(KEY).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
-    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias(KEY)), KEY, "left_anti").select(docs.columns)
+    return keyed.join(found.where("contaminated").select(F.col("doc_id").alias(KEY)), KEY, "left_anti").select(unpack(docs.columns))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, their number, and whether they decode to the same text again."""
     vocabulary = bpe.load_vocabulary(bpe.vocabulary_path())
-    tokens = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary), vocabulary)
+    tokens = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary, decoded="decoded")
     return tokens.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
