@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import empty_text_array, jvm_trim, split_like_java, strip_one_punct, text_lines
+from tablewright.functions.text import jvm_trim, split_like_java, strip_one_punct, text_lines
 
 # Decimal places kept in relevance scores.
 SCORE_DIGITS = 12
@@ -51,8 +51,8 @@ def word_list(files: DataFrame, text: str = "content") -> DataFrame:
 
 def query_pieces(line: Column) -> Column:
     """Split a query line at every single white-space character, dropping empty
-    pieces at its end; an empty line gives no pieces."""
-    return F.when(line == "", empty_text_array()).otherwise(split_like_java(line, runs=False))
+    pieces at its end; an empty line gives one empty piece."""
+    return split_like_java(line, runs=False)
 
 def query_terms_of(files: DataFrame, key: str | None = None, text: str = "content") -> DataFrame:
     """Distinct lower-cased query terms of query files, punctuation kept.

@@ -230,7 +230,7 @@ def release_date(text: Column) -> Column:
     Two-digit years from 30 on are in the 1900s, the others in the 2000s.
     """
     value = F.lower(F.trim(text))
-    short, iso, long = r"^(\d{1,2})-([a-z]{3})-(\d{2})$", r"^(\d{4})-(\d{2})-(\d{2})$", r"^([a-z]+) (\d{1,2}), (\d{4})$"
+    short, iso, long = r"^(\d{1,2})-([a-z]{3})-(\d{2})\z", r"^(\d{4})-(\d{2})-(\d{2})\z", r"^([a-z]+) (\d{1,2}), (\d{4})\z"
     part = lambda pattern, k: F.regexp_extract(value, pattern, k)
     number = lambda pattern, k: part(pattern, k).try_cast("int")
     month = lambda name, names: F.nullif(F.array_position(F.array(*[F.lit(m) for m in names]), name), F.lit(0)).cast("int")

@@ -188,7 +188,7 @@ WITH docs AS (
 ), q_lines AS (
   SELECT query_path, unnest(string_split_regex(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS line FROM q_files
 ), q_pieces AS (
-  SELECT query_path, unnest(CASE WHEN regexp_replace(line, '[ \t\n\v\f\r]+$', '') = '' THEN []::VARCHAR[]
+  SELECT query_path, unnest(CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, '[ \t\n\v\f\r]+$', '') = '' THEN []::VARCHAR[]
                              ELSE string_split_regex(regexp_replace(line, '[ \t\n\v\f\r]+$', ''), '[ \t\n\v\f\r]') END) AS piece
   FROM q_lines
 ), all_queries AS (
