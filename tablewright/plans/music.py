@@ -9,6 +9,7 @@ aggregate the player side down to one row per key before they join.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,3 +199,20 @@ BANDS_WITHOUT_PLAYERS_SQL = """
 SELECT b.id, b.name, b.hometown, b.year FROM bands b
 WHERE NOT EXISTS (SELECT 1 FROM guitar_players p WHERE p.band = b.id)
 """
+
+
+def sets_owned_together(players: DataFrame, least: int) -> DataFrame:
+    """All sets of two or more guitar ids that at least ``least`` players own completely: ``guitars, n_players``.
+
+    Frequent sets are grown from the guitars that end them, each in a tree of
+    the players who own that guitar, so no set of players meets in one task.
+    """
+    owned = players.select(F.array_distinct(F.array_compact("guitars")).alias("items")).where(F.size("items") > 1)
+    n = owned.count()
+    # The share is set half a player lower, as it is rounded up to whole players.
+    found = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(n, 1))).fit(owned).freqItemsets
+    return found.where((F.size("items") > 1) & (F.col("freq") >= least)).select(F.array_sort("items").alias("guitars"), F.col("freq").alias("n_players"))
+
+
+def guitars_owned_together(spark: SparkSession, root: str) -> DataFrame:
+    return sets_owned_together(_players(spark, root), 5)

@@ -8,13 +8,17 @@ operators are in :mod:`tablewright.operators.tfidf`.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import text_lines
 from tablewright.operators import tfidf
 from tablewright.operators.ranking import top_k, top_k_per_group
+from tablewright.operators.spelling import near_terms
+from tablewright.sources.files import read_file_bytes, write_files
 from tablewright.sources.tables import materialize, read_table, replace_table
 from tablewright.workspace import fresh_dir, shared_root
 
@@ -163,6 +167,44 @@ def tfidf_index_write(spark: SparkSession, root: str) -> DataFrame:
     return build_index(read_table(spark, root, "text_files"), location, "tfidf_index")
 
 
+def copy_as_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each ``(path, content)`` as a plain file into the new ``folder`` and describe the files read back from there.
+
+    Files are named after a digest of their path, as not every path can be a
+    file name.  Returns ``path, n_lines, n_bytes, sha256``.  Spark passes over
+    empty files when it reads a folder, so theirs are the figures of no bytes.
+    """
+    named = files.select("path", F.sha2("path", 256).alias("name"), "content")
+    write_files(named, folder)
+    lines = F.size(text_lines(F.col("content").cast("string"))).cast("long")
+    arrived = read_file_bytes(files.sparkSession, folder).select("name", lines.alias("n_lines"), "n_bytes", F.sha2("content", 256).alias("sha256"))
+    empty = lambda column, value: F.when(F.col("is_empty"), F.lit(value)).otherwise(F.col(column)).alias(column)
+    return named.select("path", "name", (F.col("content") == "").alias("is_empty")).join(arrived, "name", "left").select(
+        "path", empty("n_lines", 0), empty("n_bytes", 0), empty("sha256", hashlib.sha256().hexdigest()))
+
+
+def corpus_folder_copy(spark: SparkSession, root: str) -> DataFrame:
+    """All text files as a folder of plain files: every run fills a new one."""
+    return copy_as_files(read_table(spark, root, "text_files"), fresh_dir(spark, "text-files"))
+
+
+CORPUS_FOLDER_COPY_SQL = r"""
+SELECT path,
+       CASE WHEN content = '' THEN 0 ELSE len(string_split_regex(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) END AS n_lines,
+       CAST(strlen(content) AS BIGINT) AS n_bytes, sha256(content) AS sha256
+FROM text_files
+"""
+
+
+def query_spelling_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """For each term of all query files the corpus terms within two typing errors."""
+    c = _corpus(spark, root)
+    asked = c.files.where((F.col("path") == QUERY_PATH) | F.col("path").startswith(QUERIES_PREFIX))
+    terms = materialize(tfidf.document_frequency(c.tf()), fresh_dir(spark, "corpus-terms"))
+    near = near_terms(tfidf.query_terms_of(asked), terms)
+    return near.select(F.col("asked").alias("query_term"), F.col("term").alias("suggestion"), "edits", "df")
+
+
 # DuckDB statements of the results above, used by the test suite.  RE2's
 # [[:punct:]] is the same ASCII class as Java's \p{Punct}.
 _CORPUS_CTE = r"""
