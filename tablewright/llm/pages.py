@@ -4,9 +4,11 @@ Markup is stripped into lines, one for each block of the page.  Text lengths
 are summed over a sliding window of lines; where the sums surge, main text
 begins, and where they dive, it ends.  Lines of menus, notices and the like
 are left out of the windows; many in a row end the text only if what follows
-stands outside the element that holds the text so far.  Article and main elements settle the borders of the text in
-them and weigh against text outside, but do not decide alone: a story may stand
-in a plain element beside articles that only announce others.
+stands outside the element that holds the text so far.  Inside article and main
+elements text is expected, so there the windows dive only where none of their
+lines has text of its own, as in a list of links.  These elements weigh against
+text outside, but do not decide alone: a story may stand in a plain element
+beside articles that only announce others.
 """
 
 from __future__ import annotations
@@ -47,6 +49,8 @@ ASIDE_WORDS = {
 }
 #: Names of parts that may hold articles or much text and still are no main text.
 TALK = {"comment", "comments", "discussion", "related", "replies", "reply"}
+#: Words that turn such a name into a property of the page, as in "comments-open".
+STATES = {"closed", "count", "enabled", "has", "no", "off", "on", "open", "with", "without"}
 #: A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -69,8 +73,10 @@ def is_aside(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
             return True, False
         if name in ("class", "id", "role"):
-            if not TALK.isdisjoint(value.split()):
-                return True, False
+            for word in value.split():
+                parts = {word} if tag in ("article", "main") else set(re.split(r"[^a-z0-9]+", word))
+                if not TALK.isdisjoint(parts) and STATES.isdisjoint(parts):
+                    return True, False
             # An article is often named after the layout around it, as in "no-sidebar".
             named = named or not ASIDE_WORDS.isdisjoint(value.split() if tag in ("article", "main") else re.split(r"[^a-z0-9]+", value))
     return False, named
@@ -186,7 +192,7 @@ def page_lines(page: str) -> tuple[list[Line], list[str]]:
                     break
         elif tag == "br":
             parts.append(" ")
-        if tag not in VOID and not found[3].endswith("/"):
+        if tag not in VOID:
             if not aside:
                 aside, named = is_aside(tag, found[3], article > 0)
                 if named:
@@ -229,6 +235,15 @@ def main_text(page: str | None) -> str:
     for own in places:
         for at, k in enumerate(own):
             sums[k] = sum(lengths[j] for j in own[at:at + WINDOW_LINES])
+    # Lines of an article that lie in a window without any text: the text dives there.
+    sunk, members = set(), [[] for _ in articles]
+    for k, line in enumerate(lines):
+        if line.usable:
+            members[line.article].append(k)
+    for own in members[1:]:
+        for at in range(len(own) - WINDOW_LINES + 1):
+            if not any(lengths[k] for k in own[at:at + WINDOW_LINES]):
+                sunk.update(own[at:at + WINDOW_LINES])
     surging = {lines[k].article for k, held in enumerate(sums) if held > SURGE_CHARS}
     # Beside a story that stands in no article of its own, short articles headed by a link announce other pages.
     teasers = set()
@@ -237,10 +252,10 @@ def main_text(page: str | None) -> str:
     surge = SURGE_CHARS * (ARTICLE_WEIGHT if surging - {0} else 1)
     kept: list[str] = []
     inside, gap, depth, lowest = False, 0, 0, 0
-    for line, length, held in zip(lines, lengths, sums):
+    for k, (line, length, held) in enumerate(zip(lines, lengths, sums)):
         lowest = min(lowest, line.lowest)
         if line.article or not length:
-            if line.usable and line.article and line.article not in teasers:
+            if line.usable and line.article and line.article not in teasers and k not in sunk:
                 kept.append(line.text)
             gap += 1
             continue

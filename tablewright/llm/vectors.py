@@ -10,12 +10,13 @@ listing pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components
@@ -26,13 +27,22 @@ from tablewright.sources.tables import read_table
 TREES = 4
 #: Random directions of each tree; deeper levels use them again.
 DIRECTIONS = 16
-#: Vectors whose projection is this close to a split go to both sides; unit vectors at a cosine
-#: of 0.98 lie 0.2 apart, which moves a projection in 64 dimensions by about 0.025.
-SPILL = 0.03
+#: Vectors close to a split go to both sides: as close as this many times the usual distance of the
+#: projections of two vectors that are just similar enough.
+SPILL = 1.2
 #: Leaves are split until they hold this many vectors; larger ones are compared in blocks of this size.
 LEAF = 1024
 
 
+def margin(cosine: float, size: Column) -> Column:
+    """How close to a split a vector of ``size`` dimensions goes to both sides.
+
+    Unit vectors at an angle of this cosine lie ``sqrt(2 - 2 cosine)`` apart, and
+    a random direction sees one part in ``sqrt(size)`` of that.
+    """
+    return F.lit(SPILL * math.sqrt(max(0.0, 2 - 2 * cosine))) / F.sqrt(size)
+
+
 def projections(vectors: DataFrame) -> DataFrame:
     """One row per vector and tree with the vector's projections on that tree's random directions."""
 
@@ -50,27 +60,28 @@ def projections(vectors: DataFrame) -> DataFrame:
                     directions /= np.linalg.norm(directions, axis=0)
                     found = (unit @ directions).astype(np.float32)
                     offsets = pa.array(DIRECTIONS * np.arange(len(own) + 1), pa.int32())
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(own)), pa.array(np.full(len(own), tree, np.int32)), pa.ListArray.from_arrays(offsets, pa.array(found.ravel())), batch.column(2).take(pa.array(own))], names=["node", "tree", "at", "part"])
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(own)), pa.array(np.full(len(own), tree, np.int32)), pa.ListArray.from_arrays(offsets, pa.array(found.ravel())), batch.column(2).take(pa.array(own)), pa.array(np.full(len(own), size, np.int32))], names=["node", "tree", "at", "part", "size"])
 
-    return vectors.select("node", "vector", "part").mapInArrow(run, "node long, tree int, at array<float>, part long")
+    return vectors.select("node", "vector", "part").mapInArrow(run, "node long, tree int, at array<float>, part long, size int")
 
 
-def forest_leaves(vectors: DataFrame, scratch: Scratch) -> DataFrame:
+def forest_leaves(vectors: DataFrame, scratch: Scratch, cosine: float) -> DataFrame:
     """The leaves of every vector: ``node, leaf``.  A node that a split would not thin out stays a leaf."""
     open_ = scratch.store(projections(vectors).withColumn("leaf", F.xxhash64("part", "tree")).drop("part", "tree"), "open-0")
     leaves, level = None, 0
     while True:
         value = F.col("at")[level % DIRECTIONS]
-        stats = open_.groupBy("leaf").agg(F.count("*").alias("n"), F.percentile_approx(value, [0.25, 0.5, 0.75], 1000).alias("q"))
-        stats = scratch.store(stats.select("leaf", F.col("q")[1].alias("middle"), ((F.col("n") > LEAF) & (F.col("q")[2] - F.col("q")[0] > 4 * SPILL)).alias("split")), f"stats-{level}")
+        # All vectors of a leaf have the same number of dimensions.
+        stats = open_.groupBy("leaf").agg(F.count("*").alias("n"), F.percentile_approx(value, [0.25, 0.5, 0.75], 1000).alias("q"), margin(cosine, F.first("size")).alias("spill"))
+        stats = scratch.store(stats.select("leaf", "spill", F.col("q")[1].alias("middle"), ((F.col("n") > LEAF) & (F.col("q")[2] - F.col("q")[0] > 4 * F.col("spill"))).alias("split")), f"stats-{level}")
         joined = open_.join(stats, "leaf")
         done = joined.where("not split").select("node", "leaf")
         leaves = done if leaves is None else leaves.union(done)
         if stats.where("split").isEmpty():
             return leaves
-        sides = F.array_compact(F.array(F.when(value <= F.col("middle") + SPILL, F.lit(0)), F.when(value > F.col("middle") - SPILL, F.lit(1))))
+        sides = F.array_compact(F.array(F.when(value <= F.col("middle") + F.col("spill"), F.lit(0)), F.when(value > F.col("middle") - F.col("spill"), F.lit(1))))
         level += 1
-        open_ = scratch.store(joined.where("split").select("node", "at", "leaf", F.explode(sides).alias("side")).select("node", "at", F.xxhash64("leaf", "side").alias("leaf")), f"open-{level}")
+        open_ = scratch.store(joined.where("split").select("node", "at", "size", "leaf", F.explode(sides).alias("side")).select("node", "at", "size", F.xxhash64("leaf", "side").alias("leaf")), f"open-{level}")
 
 
 def compare_blocks(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
@@ -131,7 +142,7 @@ def linked_vectors(rows: DataFrame, cosine: float) -> DataFrame:
     distinct = usable.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     distinct = scratch.store(distinct.withColumn("part", F.xxhash64("label", F.size("vector"))), "distinct")
 
-    leaves = scratch.store(forest_leaves(distinct, scratch), "leaves")
+    leaves = scratch.store(forest_leaves(distinct, scratch, cosine), "leaves")
     paths = leaves.groupBy("node").agg(F.collect_set("leaf").alias("leaves"))
     sizes = scratch.store(leaves.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1").select("leaf", F.ceil(F.col("n") / LEAF).cast("int").alias("blocks")), "sizes")
     members = distinct.select("node", "vector", "copies").join(paths, "node").withColumn("leaf", F.explode("leaves"))

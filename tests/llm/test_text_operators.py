@@ -1,14 +1,18 @@
 """The text operators against brute force, exact round trips or known answers, on small made-up texts."""
 
 import hashlib
+import math
 import re
 from collections import defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
 from tablewright.llm import bpe, languages, licenses, pages, phrases, quality, repeats, shingles, toxicity, vectors
 from tablewright.llm.notices import whole_texts
+from tablewright.llm.storage import Scratch
 
 
 def groups(nodes, links):
@@ -100,6 +104,25 @@ def test_similar_vectors(spark):
     assert len(got) == len(rows) and all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+@pytest.mark.parametrize("size", [64, 384])
+def test_similar_vectors_are_found_across_splits(spark, size):
+    # Made-up vectors in all directions, every fifth with a neighbour at a cosine just above the limit.
+    rng = np.random.default_rng(size)
+    base = rng.standard_normal((5000, size))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.standard_normal((1000, size))
+    aside -= (aside * base[::5]).sum(axis=1, keepdims=True) * base[::5]
+    near = 0.982 * base[::5] + math.sqrt(1 - 0.982**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    every = np.concatenate([base, near])
+    df = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(every)), "embedding": every.tolist(), "label": 1})).repartition(4)
+    want = int((every @ every.T >= 0.98).sum() - len(every))
+    got = sum(r.n_links for r in vectors.similar_vectors(df).collect())
+    assert 0.9 * want <= got <= want and want >= 2000
+    keyed = df.selectExpr("vec_id as node", "embedding as vector", "1L as part")
+    leaves = vectors.forest_leaves(keyed, Scratch(spark, "leaves"), 0.98)
+    assert leaves.groupBy("leaf").count().agg({"count": "max"}).first()[0] < 4000
+
+
 @pytest.mark.parametrize("page,text", [
     (None, ""), ("", ""), ("plain &amp; simple", "plain & simple"),
     ("<nav><p>menu</nav><article><h1>T&eacute;a</h1><p>a<b>b</b>\n c<br>d<p class='ad'>buy<p>e<script>'<p>x'</script></article><footer>f</footer>", "Téa\nab c d\ne"),
@@ -143,6 +166,27 @@ def test_main_text_goes_on_after_a_box(box):
     assert pages.main_text(page).split("\n") == story
 
 
+@pytest.mark.parametrize("part", [
+    "<section class='comments-section'>{talk}</section>",
+    "<div class='comment-list'>{talk}</div>",
+    "<ul><li><a href='/'>Home</a><li><a href='/n'>News</a><li><a href='/s'>Sport</a></ul>",
+    "<div>" + "<p><a href=https://example.org/1/>Another story</a></p>" * 8 + "</div>",
+])
+@pytest.mark.parametrize("page", ["<article><p>{0}</p><p>{1}</p>{2}</article>", "<body class='comments-open'><p>{0}</p><p>{1}</p>{2}</body>"])
+def test_talk_and_lists_of_links_are_no_main_text(page, part):
+    # Made-up pages whose readers write more than the author.
+    story = [("The mill by the river " * 8).strip(), "It closed, <a href='/why'>as expected</a>."]
+    talk = "".join(f"<p>I liked it, and so did my {k} friends.</p>" * 3 for k in range(9))
+    assert pages.main_text(page.format(*story, part.format(talk=talk))).split("\n") == [story[0], "It closed, as expected."]
+
+
+def test_windows_choose_the_text_of_an_article(monkeypatch):
+    page = "<article><h1><a href='/'>Mill</a></h1><p>" + "By the river. " * 9 + "</p>" + "<p><a href='/'>More</a></p>" * 3 + "<p>It closed.</p></article>"
+    assert pages.main_text(page).count("More") == 0 and pages.main_text(page).startswith("Mill\n") and pages.main_text(page).endswith("It closed.")
+    monkeypatch.setattr(pages, "WINDOW_LINES", 100)
+    assert pages.main_text(page).count("More") == 3
+
+
 def test_toxicity_learns_which_words_matter(spark, prose):
     # Made-up training texts; the two marked words stand for abuse.
     texts = [prose(k, 60) for k in range(300)]
