@@ -72,8 +72,9 @@ def car_json_mismatched_schema(spark: SparkSession, root: str) -> DataFrame:
     return read_records(_lines(spark, root), MISMATCHED_SCHEMA)
 
 
-def car_json_load_failfast(spark: SparkSession, root: str) -> DataFrame:
-    return read_records_failfast(_lines(spark, root), CAR_SCHEMA, position=("path", "line_no"))
+def car_json_load_failfast(spark: SparkSession, root: str, table: str = "car_json_clean") -> DataFrame:
+    """The car records of a table that must hold no bad line; the first one aborts the load and is named in the error."""
+    return read_records_failfast(read_table(spark, root, table), CAR_SCHEMA, position=("path", "line_no"))
 
 
 def car_json_validate_quarantine(spark: SparkSession, root: str) -> DataFrame:

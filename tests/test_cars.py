@@ -138,9 +138,16 @@ def test_union_and_lookup(spark, folder):
     assert all(r.market == markets.get(r.Origin) for r in looked)
 
 
+def test_failfast_returns_every_row_of_clean_lines(spark, sf001):
+    checked = cars.car_json_load_failfast(spark, sf001)
+    declared = cars.read_records(cars.read_table(spark, sf001, "car_json_clean"), cars.CAR_SCHEMA)
+    assert checked.columns == declared.columns and checked.count() > 1000
+    assert checked.exceptAll(declared).count() == declared.exceptAll(checked).count() == 0
+
+
 def test_failfast_names_the_bad_line(spark, folder):
     with pytest.raises(Exception, match=r"bad JSON record \((type|malformed)\) at [^ ]+:\d+"):
-        cars.car_json_load_failfast(spark, folder).select("Name").collect()
+        cars.car_json_load_failfast(spark, folder, "car_json").select("Name").collect()
 
 
 def test_odd_lines(spark):
