@@ -87,10 +87,27 @@ for _short, _long in [
     for _version in ("2.0", "2.5", "3.0", "4.0"):
         NAMES[f"CC-{_short}-{_version}"] = [f"CC {_short} {_version}", f"Creative Commons {_short} {_version}", f"Creative Commons {_long} {_version}"]
 NAMES["CC0-1.0"] = ["CC0 1.0", "CC0"]
+NAMES["BSL-1.0"] = ["Boost Software License, Version 1.0", "Boost Software License 1.0", "Boost Software License"]
+for _version in ("1.0", "2.0"):
+    NAMES[f"EPL-{_version}"] = [f"Eclipse Public License {form}{_version}" for form in ("", "v", "v. ", "version ", "- v ")] + [f"EPL {_version}", f"EPL v{_version}"]
+
+#: Names too short to count except after words that tell of a licence.
+SHORT_NAMES: dict[str, list[str]] = {"MIT": ["MIT"], "ISC": ["ISC"], "BSD": ["BSD", "BSD-2-Clause", "BSD-3-Clause"]}
+
+#: Official identifiers that differ from the licence names used here; those names are identifiers themselves.
+IDENTIFIERS: dict[str, list[str]] = {
+    "BSD": ["BSD-2-Clause", "BSD-3-Clause", "0BSD"],
+    **{name: [f"{name}-only", f"{name}-or-later"] for name in ("GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0")},
+}
 
 #: Short notices, which count only word for word: "licensed under the ...", "under the terms of the ..." and so on.
 PHRASES: dict[str, list[str]] = {
-    name: [f"{lead} {form}" for form in forms for lead in ("under", "under the", "under a", "terms of the", "SPDX-License-Identifier:")] for name, forms in NAMES.items()
+    name: [
+        *[f"{lead} {form}" for form in NAMES.get(name, []) for lead in ("under", "under the", "under a", "terms of the", "SPDX-License-Identifier:")],
+        *[f"{lead} under {the}{form}" for form in SHORT_NAMES.get(name, []) for lead in ("licensed", "released", "available", "distributed") for the in ("", "the ")],
+        *[f"SPDX-License-Identifier: {form}" for form in [name, *IDENTIFIERS.get(name, [])]],
+    ]
+    for name in NAMES
 }
 
 
