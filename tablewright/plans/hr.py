@@ -259,3 +259,37 @@ WITH s AS (
 SELECT emp_no, min(d) AS valid_from, max(e) AS valid_to, title, salary
 FROM k WHERE title IS NOT NULL OR salary IS NOT NULL GROUP BY emp_no, title, salary, run
 """
+
+
+def payroll_cost(salaries: DataFrame, titles: DataFrame) -> DataFrame:
+    """Salaries earned and people employed per calendar year and title.
+
+    A salary is earned evenly over the days of a year.  Time ends with the
+    year in which the latest salary starts, so open periods end there.  Sums
+    per employee come first; they need no shuffle beyond the job history's.
+    """
+    year_start = lambda year: F.make_date(year, F.lit(1), F.lit(1))
+    end = salaries.select(F.make_date(F.year(F.max("from_date")) + 1, F.lit(1), F.lit(1))).scalar()
+    held = job_history(salaries, titles).where("salary is not null").withColumn("end", F.least("valid_to", end)).where("valid_from < end")
+    years = held.withColumn("year", F.explode(F.sequence(F.year("valid_from"), F.year(F.date_sub("end", 1)))))
+    first, after = year_start(F.col("year")), year_start(F.col("year") + 1)
+    days = F.datediff(F.least("end", after), F.greatest("valid_from", first))
+    cost = F.sum(F.col("salary").cast("double") * days / F.datediff(after, first))
+    per_employee = years.groupBy("emp_no", "year", "title").agg(cost.alias("cost"))
+    return per_employee.groupBy("year", "title").agg(F.count("emp_no").alias("n_employees"), F.sum("cost").alias("payroll_cost"))
+
+
+def payroll_cost_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return payroll_cost(read_table(spark, root, "salaries"), read_table(spark, root, "titles"))
+
+
+PAYROLL_COST_PER_YEAR_SQL = f"""
+WITH h AS ({EMPLOYEE_JOB_HISTORY_SQL}),
+y AS (
+  SELECT CAST(year AS INTEGER) AS year, make_date(year, 1, 1) AS first, make_date(year + 1, 1, 1) AS after
+  FROM (SELECT unnest(range((SELECT min(year(from_date)) FROM salaries), (SELECT max(year(from_date)) + 1 FROM salaries))) AS year)
+)
+SELECT year, title, count(DISTINCT emp_no) AS n_employees,
+       sum(CAST(salary AS DOUBLE) * date_diff('day', greatest(valid_from, first), least(valid_to, after)) / date_diff('day', first, after)) AS payroll_cost
+FROM h JOIN y ON valid_from < after AND first < valid_to WHERE salary IS NOT NULL GROUP BY year, title
+"""

@@ -9,7 +9,7 @@ aggregated result, never the raw records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.ranking import top_k
@@ -312,3 +312,39 @@ SELECT DISTINCT y.* EXCLUDE (d, released) REPLACE (CAST(released AS DATE) AS Rel
 FROM y LEFT JOIN g ON lower(trim(y.Major_Genre, ' ')) = g.genre
 WHERE y.Release_Date IS NULL OR released IS NOT NULL
 """
+
+
+#: Size of the quantile sketches: ranks are within 0.3 points of the exact ones in 99 of 100 cases.
+QUANTILE_SKETCH_K = 1000
+
+
+def director_year_sketches(films: DataFrame) -> DataFrame:
+    """Films per director and release year with quantile sketches of their gross and rating.
+
+    ``films`` has real release dates.  A sketch holds few values, however many
+    films it describes, and sketches of several years can be merged, so the
+    table can be stored and added to without reading the films again.
+    """
+    dated = films.where(F.col("Director").isNotNull() & F.col("Release_Date").isNotNull())
+    return dated.groupBy("Director", F.year("Release_Date").alias("release_year")).agg(
+        F.count(F.lit(1)).alias("n_films"),
+        F.kll_sketch_agg_bigint("US_Gross", QUANTILE_SKETCH_K).alias("gross"),
+        F.kll_sketch_agg_double("IMDB_Rating", QUANTILE_SKETCH_K).alias("rating"),
+    )
+
+
+def career_percentiles(years: DataFrame) -> DataFrame:
+    """Median and 90th percentile of all of a director's films up to each year, from :func:`director_year_sketches`."""
+    so_far = Window.partitionBy("Director").orderBy("release_year").rowsBetween(Window.unboundedPreceding, 0)
+    merged = years.select(
+        "Director", "release_year", F.sum("n_films").over(so_far).alias("n_films"),
+        F.kll_merge_agg_bigint("gross").over(so_far).alias("gross"), F.kll_merge_agg_double("rating").over(so_far).alias("rating"))
+    gross = lambda rank: F.when(F.kll_sketch_get_n_bigint("gross") > 0, F.kll_sketch_get_quantile_bigint("gross", F.lit(rank)))
+    rating = lambda rank: F.when(F.kll_sketch_get_n_double("rating") > 0, F.kll_sketch_get_quantile_double("rating", F.lit(rank)))
+    return merged.select(
+        "Director", "release_year", "n_films", gross(0.5).alias("median_us_gross"), gross(0.9).alias("p90_us_gross"),
+        rating(0.5).alias("median_rating"), rating(0.9).alias("p90_rating"))
+
+
+def director_career_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return career_percentiles(director_year_sketches(movies_clean_load(spark, root)))

@@ -1,4 +1,4 @@
-"""Streaming jobs: car line ingest, the rating histogram, per-movie ratings and document frequency.
+"""Streaming jobs: car line ingest, the rating histogram, per-movie ratings and bursts of them, document frequency.
 
 Each ``start_*`` function reads a landing folder of Parquet files as a stream
 and starts the queries that keep its outputs; each ``read_*`` function reads
@@ -14,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.operators import tfidf
 from tablewright.plans.cars import CAR_COLUMNS, CAR_SCHEMA, POSITION
-from tablewright.plans.ratings import parse_rating_lines, rating_field
+from tablewright.plans.ratings import bursts_of, good_ratings, parse_rating_lines, rating_field, rating_spans
 from tablewright.plans.relevance import CORPUS_PREFIX
 from tablewright.sources.json_lines import parse_records
-from tablewright.streaming.partials import merge_partials, start_partials, trigger_options
+from tablewright.streaming.partials import merge_partials, read_partials, start_partials, trigger_options
 
 # Schemas of the landed source files.
 CAR_LINE_SCHEMA = "path string, line_no bigint, value string"
@@ -112,6 +112,25 @@ def read_movie_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     return merged.select("movie_id", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"))
 
 
+RATING_SPAN_PARTIALS = "movie_id bigint, span bigint, started_at bigint, ended_at bigint, n_ratings bigint, rating_sum bigint, batch_id bigint"
+
+
+def start_rating_bursts(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
+                        available_now: bool = False, processing_time: str = "1 minute") -> StreamingQuery:
+    """Sum up arriving ratings by movie and day, which is all that bursts depend on.
+
+    Nothing is ever final, so a rating may arrive years late and still
+    lengthen a burst, join two or complete one.
+    """
+    lines = spark.readStream.schema(RATING_LINE_SCHEMA).parquet(landing)
+    return start_partials(lines, lambda batch: rating_spans(good_ratings(batch)), out_dir, checkpoint, "rating_bursts", available_now, processing_time)
+
+
+def read_rating_bursts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The bursts in all ratings that have arrived so far."""
+    return bursts_of(read_partials(spark, out_dir, ["movie_id", "span"], RATING_SPAN_PARTIALS))
+
+
 DOCUMENT_FREQUENCY_PARTIALS = "term string, df bigint, batch_id bigint"
 
 

@@ -46,12 +46,16 @@ def start_partials(
     )
 
 
-def merge_partials(spark: SparkSession, out_dir: str, keys: Sequence[str], measures: Sequence[str], schema: str) -> DataFrame:
-    """Sum each measure per key over the distinct (batch id, key) partial rows.
+def read_partials(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The distinct (batch id, key) partial rows.
 
     ``schema`` is the DDL of the partial rows (keys, measures and
     ``batch_id``), so an empty folder reads as an empty table.
     """
-    partials = spark.read.schema(schema).parquet(out_dir)
-    once = partials.dropDuplicates([BATCH, *keys])
+    return spark.read.schema(schema).parquet(out_dir).dropDuplicates([BATCH, *keys])
+
+
+def merge_partials(spark: SparkSession, out_dir: str, keys: Sequence[str], measures: Sequence[str], schema: str) -> DataFrame:
+    """Sum each measure per key over the partial rows."""
+    once = read_partials(spark, out_dir, keys, schema)
     return once.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
