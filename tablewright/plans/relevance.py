@@ -18,6 +18,7 @@ from tablewright.functions.text import text_lines
 from tablewright.operators import tfidf
 from tablewright.operators.ranking import top_k, top_k_per_group
 from tablewright.operators.spelling import near_terms
+from tablewright.operators.topics import main_directions, multiply
 from tablewright.sources.files import read_file_bytes, write_files
 from tablewright.sources.tables import materialize, read_table, replace_table
 from tablewright.workspace import fresh_dir, shared_root
@@ -205,6 +206,31 @@ def query_spelling_suggestions(spark: SparkSession, root: str) -> DataFrame:
     return near.select(F.col("asked").alias("query_term"), F.col("term").alias("suggestion"), "edits", "df")
 
 
+def place_on_topics(weights: DataFrame, docs: DataFrame, folder: str, n_topics: int = 10) -> DataFrame:
+    """``path, topic, strength`` of every document on the main topics of the corpus.
+
+    ``weights`` has ``path, term, weight``.  A topic is a weighting of terms;
+    topics are numbered by how much of the corpus they explain.  They are
+    written as ``topic, term, weight`` to ``topics`` in the new ``folder``.
+    Documents without weights have strength 0.
+    """
+    weights = materialize(weights, f"{folder}/weights")
+    store = lambda df: materialize(df, fresh_dir(df.sparkSession, "topic-rounds"))
+    directions, n = main_directions(weights, "path", "term", "weight", n_topics, store)
+    numbered = lambda df, key, name: df.select(key, F.posexplode("v").alias("at", name)).select(key, (F.col("at") + 1).alias("topic"), name)
+    numbered(directions, "term", "weight").select("topic", "term", "weight").write.mode("errorifexists").parquet(f"{folder}/topics")
+    placed = docs.select("path").join(multiply(weights, "term", "weight", directions, "path", n), "path", "left")
+    nothing = F.array_repeat(F.lit(0.0), n)
+    # Rounding makes documents with the same terms equal, whatever order their terms were added in.
+    return numbered(placed.select("path", F.coalesce("v", nothing).alias("v")), "path", "strength").withColumn("strength", F.round("strength", tfidf.SCORE_DIGITS))
+
+
+def document_topics(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus documents on its ten main topics, so that related texts without common words can be found."""
+    c = _corpus(spark, root)
+    return place_on_topics(c.normalized().select("path", "term", F.col("nweight").alias("weight")), c.docs, fresh_dir(spark, "topics"))
+
+
 # DuckDB statements of the results above, used by the test suite.  RE2's
 # [[:punct:]] is the same ASCII class as Java's \p{Punct}.
 _CORPUS_CTE = r"""
