@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.keys import apply_by_key
-from tablewright.llm.storage import Scratch, slices
+from tablewright.llm.storage import Scratch, deal_blocks, slices
 from tablewright.sources.tables import read_table
 
 #: Lower-cases A-Z and turns every ASCII character that is no letter or digit into a space.
@@ -77,7 +77,7 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 class Windows:
     """The windows of one block of test items, over the block's own vocabulary."""
 
-    def __init__(self, items: list[tuple[str, str | None]], window: int):
+    def __init__(self, items: list[tuple[bytes, str]], window: int):
         self.vocabulary: dict[bytes, int] = {}
         codes, self.item, first, length = [], [], [], []
         for k, (_, text) in enumerate(items):
@@ -137,27 +137,29 @@ def search(index: DataFrame, items: DataFrame, item_id: str = "item_id", text: s
     Returns ``doc_id, item_id`` (as text) and ``first_word, end_word``: the
     half-open ranges of document words that overlapping windows of the item
     cover.  ``slop`` 0 gives exact phrases, a larger one proximity matches.
-    The items are read in blocks of at most about ``block_chars`` characters.
+    Their distinct texts are read in blocks of ``block_chars`` characters and
+    at most one text more, so copies of an item cost no memory.
     """
     spark = index.sparkSession
     items = items.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).alias("text")).where(F.length("text") > 0)
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + total // block_chars
-    schema = "doc_id long, item_id string, first_word long, end_word long"
+    key = F.unhex(F.sha2("text", 256)).alias("key")
+    dealt, blocks = deal_blocks(items.select("text").distinct(), F.length("text"), block_chars)
+    dealt = Scratch(spark, "test-passages").store(dealt.select(key, "text", "block"), "texts")
+    schema = "doc_id long, key binary, first_word long, end_word long"
     found = None
     for block in range(blocks):
-        own = items if blocks == 1 else items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        shared = spark.sparkContext.broadcast(Windows([tuple(r) for r in own.collect()], window))
+        own = dealt.where(F.col("block") == block).select("key", "text").collect()
+        shared = spark.sparkContext.broadcast(Windows([(bytes(r.key), r.text) for r in own], window))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for segment in batch.to_pylist():
                     rows = match_ranges(segment, shared.value, slop)
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, (pa.int64(), pa.string(), pa.int64(), pa.int64()))], names=["doc_id", "item_id", "first_word", "end_word"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(rows, (pa.int64(), pa.binary(), pa.int64(), pa.int64()))], names=["doc_id", "key", "first_word", "end_word"])
 
         part = index.mapInArrow(run, schema)
         found = part if found is None else found.unionByName(part)
-    return found
+    return found.join(items.select("item_id", key), "key").select("doc_id", "item_id", "first_word", "end_word")
 
 
 def match_ranges(segment: dict, windows: Windows, slop: int) -> tuple[list, list, list, list]:
@@ -206,7 +208,7 @@ def covered_words(documents: DataFrame, items: DataFrame, window: int) -> DataFr
     )
     zero = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
     hits = ranges.groupBy("doc_id").agg(
-        F.aggregate(F.array_sort(F.collect_list(F.struct("first_word", "end_word"))), zero, step)["n"].alias("n_hit"),
+        F.aggregate(F.array_sort(F.collect_set(F.struct("first_word", "end_word"))), zero, step)["n"].alias("n_hit"),
         F.array_sort(F.collect_set("item_id")).alias("items"),
     )
     return indexed_documents(index).join(hits, "doc_id", "left").select(

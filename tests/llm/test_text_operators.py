@@ -77,6 +77,24 @@ def test_phrases(spark, corpus, prose):
     assert found.count() == corpus.count()
 
 
+def test_phrases_do_not_depend_on_blocks_or_copies_of_items(spark, corpus, prose):
+    # Made-up test items, one of them in 50 copies.
+    texts = [prose(2, 40), prose(5, 4000), "one two", *[prose(k, 60) for k in range(200, 230)]] + [prose(3, 50)] * 50
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id int, text string")
+    index = phrases.build_index(corpus).cache()
+    whole, parts = (sorted(map(tuple, phrases.search(index, items, block_chars=n).collect())) for n in (10**9, 700))
+    assert whole == parts and {r[1] for r in whole} >= {"0", "1", "2", "33", "82"}
+    words = {r.doc_id: phrases.words(r.text) for r in corpus.collect()}
+    covered = {(d, i, k) for d, i, first, end in whole for k in range(first, end)}
+    want = set()
+    for i, text in enumerate(texts):
+        item = phrases.words(text)
+        size = min(10, len(item))
+        windows = {tuple(item[k:k + size]) for k in range(len(item) - size + 1)}
+        want |= {(d, str(i), k + j) for d, own in words.items() for k in range(len(own) - size + 1) if tuple(own[k:k + size]) in windows for j in range(size)}
+    assert covered == want
+
+
 def test_near_phrases_allow_a_word_in_between(spark):
     index = phrases.build_index(spark.createDataFrame([(1, "a b c x d e f"), (2, "f e d c b a")], "doc_id int, text string"))
     item = spark.createDataFrame([(9, "a b c d e f")], "item_id int, text string")
