@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.joins import exists_join
 from tablewright.operators.ranking import top_k
 from tablewright.sources.jdbc import extract_tables
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, spread
 
 # End date that marks a current salary or title period.
 CURRENT_PERIOD_END = dt.date(9999, 1, 1)
@@ -217,6 +217,7 @@ def job_history(salaries: DataFrame, titles: DataFrame) -> DataFrame:
     periods = salaries.select("emp_no", "from_date", to_date, F.struct("from_date", "salary").alias("pay"), none("struct<started: int, title: string>", "role")).union(
         titles.select("emp_no", "from_date", to_date, none("struct<from_date: date, salary: int>", "pay"), F.struct((-F.unix_date("from_date")).alias("started"), "title").alias("role"))
     ).where("from_date < to_date")
+    periods = spread(periods, salaries.count() + titles.count(), "emp_no")
 
     by_start = Window.partitionBy("emp_no").orderBy("valid_from")
     bounds = periods.select("emp_no", F.explode(F.array("from_date", "to_date")).alias("valid_from")).distinct()

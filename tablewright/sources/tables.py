@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Rows that one task gets of a table dealt by :func:`spread`.
+TASK_ROWS = 200_000
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``; filters and projections reach the scan."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -70,3 +74,13 @@ def materialize(df: DataFrame, folder: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def spread(df: DataFrame, n_rows: int, *keys: str | Column) -> DataFrame:
+    """``df`` of about ``n_rows`` rows dealt by ``keys``, to more tasks the more rows there are.
+
+    Spark merges the parts of its own shuffles until there is one per core, so
+    what sorts and aggregates after them hold in memory grows with the table.
+    Later steps by the same keys need no further shuffle.
+    """
+    return df.repartition(1 + n_rows // TASK_ROWS, *keys)
