@@ -123,7 +123,7 @@ def start_rating_bursts(spark: SparkSession, landing: str, out_dir: str, checkpo
     lengthen a burst, join two or complete one.
     """
     lines = spark.readStream.schema(RATING_LINE_SCHEMA).parquet(landing)
-    return start_partials(lines, lambda batch: rating_spans(good_ratings(batch)), out_dir, checkpoint, "rating_bursts", available_now, processing_time)
+    return start_partials(lines, lambda batch: rating_spans(good_ratings(batch), batch.count()), out_dir, checkpoint, "rating_bursts", available_now, processing_time)
 
 
 def read_rating_bursts(spark: SparkSession, out_dir: str) -> DataFrame:
