@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.sources.tables import spread
+
 BATCH = "batch_id"
 
 
@@ -50,9 +52,11 @@ def read_partials(spark: SparkSession, out_dir: str, keys: Sequence[str], schema
     """The distinct (batch id, key) partial rows.
 
     ``schema`` is the DDL of the partial rows (keys, measures and
-    ``batch_id``), so an empty folder reads as an empty table.
+    ``batch_id``), so an empty folder reads as an empty table.  The rows are
+    dealt by the first key.
     """
-    return spark.read.schema(schema).parquet(out_dir).dropDuplicates([BATCH, *keys])
+    stored = spark.read.schema(schema).parquet(out_dir)
+    return spread(stored, stored.count(), keys[0]).dropDuplicates([BATCH, *keys])
 
 
 def merge_partials(spark: SparkSession, out_dir: str, keys: Sequence[str], measures: Sequence[str], schema: str) -> DataFrame:

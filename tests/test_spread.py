@@ -2,8 +2,9 @@
 
 import datetime as dt
 
-from tablewright.plans import hr
+from tablewright.plans import hr, ratings
 from tablewright.sources import tables
+from tablewright.streaming.partials import read_partials
 
 
 def test_job_history(spark, monkeypatch):
@@ -13,3 +14,13 @@ def test_job_history(spark, monkeypatch):
     titles = spark.createDataFrame([(e, "Clerk", day, None) for e in range(200)], "emp_no bigint, title string, from_date date, to_date date")
     history = hr.job_history(salaries, titles)
     assert history.rdd.getNumPartitions() == 41 and history.count() == 200
+
+
+def test_rating_spans_and_partials(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "TASK_ROWS", 10)
+    rows = spark.createDataFrame([(m, 3, 10**9) for m in range(200)], "movie_id bigint, rating int, rated_at bigint")
+    spans = ratings.rating_spans(rows, 200)
+    assert spans.rdd.getNumPartitions() == 21
+    spans.selectExpr("movie_id", "span", "0L as batch_id").write.parquet(f"{tmp_path}/spans")
+    stored = read_partials(spark, f"{tmp_path}/spans", ["movie_id", "span"], "movie_id bigint, span bigint, batch_id bigint")
+    assert stored.rdd.getNumPartitions() == 21 and stored.count() == 200
