@@ -1,29 +1,32 @@
 """Exact nearest-site assignment on the plane, without a cross join.
 
-Sites are bucketed into square grid cells, narrow enough that no cell holds
-more than ``DENSE_CELL`` site positions.  Each site is copied into its own cell
-and the eight around it, and points join the copies on their own cell.  Any
-site outside that 3x3 block is at least one cell width away, so the best
-candidate is the true nearest site whenever it is nearer than that.
-
-The other points lie far from all sites.  For them the occupied cells are
-merged 4x4 into wider ones until a few remain.  From there the search goes
-down again level by level: of the cells that a point still considers, it keeps
-those whose nearest possible site is no farther than the farthest possible
-site of any other.  Only cells on the side facing the point remain, and only
-their sites are compared with it.
+Sites are bucketed into square grid cells of several widths.  For every cell
+near a site, the sites in it and in the eight cells around it are stored as one
+list.  Any other site is at least one cell width away, so the best of the list
+is the true nearest site whenever it is nearer than that.
+
+Points start with wide cells.  Where a list would be long they go on to cells
+a quarter as wide, so they meet few sites both in the open and in dense
+clusters.  The narrowest cells hold no more than ``DENSE_CELL`` sites each.
+
+The few points left lie far from all sites around them.  For them the occupied
+narrow cells are merged 4x4 into wider ones until a few remain.  From there the
+search goes down again level by level: of the cells that a point still
+considers, it keeps those whose nearest possible site is no farther than the
+farthest possible site of any other.  Only cells on the side facing the point
+remain, and only their sites are compared with it.
 
 Every level is an equi-join on the cell key (hot cells are split by AQE's
 skew handling).  Each level is stored as a Parquet table in a new folder under
 the session's shared work folder, so the next level does not recompute the
-earlier ones and a lost executor costs at most one level.  Identical point
-rows are merged up front and expanded again at the end, so every input row
-gets exactly one output row.
+earlier ones and a lost executor costs at most one level.  A point is one row
+all the way; only far points have a row per cell that they still consider.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +37,8 @@ from tablewright.workspace import fresh_dir
 # Most distinct site positions in one cell, and the halvings of the cell width
 # that one pass over the sites tries to get there.
 DENSE_CELL = 64
+# Most sites in and around a wider cell: with more, points go on to narrower ones.
+LONG_LIST = 128
 HALVINGS = 12
 # Narrowest cell as a share of the largest coordinate: still wide enough that
 # rounding moves no site by a noticeable part of a cell.
@@ -55,11 +60,16 @@ def _is_finite(name: str):
 
 
 def cell_width(sites: DataFrame) -> float | None:
-    """Width of the cells, or None without sites.
+    """Width of the narrowest cells, or None without sites."""
+    return (cell_widths(sites) or [None])[-1]
 
-    It starts at about two cells per site over the sites' bounding box and is
-    halved until no cell holds more than ``DENSE_CELL`` sites, or until it is
-    near the precision of the coordinates.
+
+def cell_widths(sites: DataFrame) -> list[float]:
+    """Widths of the cells, each four times the next; none without sites.
+
+    The widest cells hold a few sites on average over the sites' bounding box.
+    The narrowest hold no more than ``DENSE_CELL`` sites each, or are near the
+    precision of the coordinates.
     """
     row = sites.agg(
         F.count(F.lit(1)).alias("n"),
@@ -68,19 +78,29 @@ def cell_width(sites: DataFrame) -> float | None:
         F.max(F.greatest(F.abs("lat"), F.abs("long"))).alias("largest"),
     ).first()
     if not row or not row["n"]:
-        return None
+        return []
     span = max(row["h"], row["w"]) or 1.0
     finest = row["largest"] * FINEST
     width = max(math.sqrt(max(row["h"], span * 1e-6)) * math.sqrt(max(row["w"], span * 1e-6) / row["n"]) / 2.0, finest)
-    while True:
-        halvings = F.explode(F.array(*[F.lit(k) for k in range(HALVINGS + 1)])).alias("k")
-        scaled = sites.select(halvings, "lat", "long").withColumn("w", F.lit(width) / F.pow(F.lit(2.0), F.col("k")))
-        cells = scaled.groupBy("k", F.floor(F.col("lat") / F.col("w")), F.floor(F.col("long") / F.col("w"))).count()
-        densest = {r["k"]: r["m"] for r in cells.groupBy("k").agg(F.max("count").alias("m")).collect()}
-        for k in range(HALVINGS + 1):
-            if densest[k] <= DENSE_CELL or width / 2.0 ** k <= finest:
-                return max(width / 2.0 ** k, finest)
+    sparse = 4.0 * width
+    while not (narrowest := _narrow_enough(sites, width, finest)):
         width /= 2.0 ** HALVINGS
+    widths = [narrowest]
+    while widths[0] < sparse:
+        widths.insert(0, 4.0 * widths[0])
+    return widths
+
+
+def _narrow_enough(sites: DataFrame, width: float, finest: float) -> float | None:
+    """``width`` halved until no cell is dense, or None if ``HALVINGS`` do not get there."""
+    halvings = F.explode(F.array(*[F.lit(k) for k in range(HALVINGS + 1)])).alias("k")
+    scaled = sites.select(halvings, "lat", "long").withColumn("w", F.lit(width) / F.pow(F.lit(2.0), F.col("k")))
+    cells = scaled.groupBy("k", F.floor(F.col("lat") / F.col("w")), F.floor(F.col("long") / F.col("w"))).count()
+    densest = {r["k"]: r["m"] for r in cells.groupBy("k").agg(F.max("count").alias("m")).collect()}
+    for k in range(HALVINGS + 1):
+        if densest[k] <= DENSE_CELL or width / 2.0 ** k <= finest:
+            return max(width / 2.0 ** k, finest)
+    return None
 
 
 def _site_copies(sites: DataFrame, width: float) -> DataFrame:
@@ -94,16 +114,25 @@ def _site_copies(sites: DataFrame, width: float) -> DataFrame:
     return cells.select("site_id", "s_lat", "s_long", (F.col("bx") + F.col("dx")).alias("cx"), (F.col("by") + F.col("dy")).alias("cy"))
 
 
-def _level(pending: DataFrame, sites: DataFrame, width: float) -> DataFrame:
-    cells = pending.select("*", F.floor(F.col("lat") / width).alias("cx"), F.floor(F.col("long") / width).alias("cy"))
-    cand = cells.join(_site_copies(sites, width), ["cx", "cy"], "left_outer")
-    d = planar_distance(F.col("lat"), F.col("long"), F.col("s_lat"), F.col("s_long"))
-    best_struct = F.when(F.col("s_lat").isNotNull(), F.struct(d.alias("distance"), F.col("site_id").alias("site_id")))
-    best = cand.groupBy("id", "lat", "long", "mult").agg(F.min(best_struct).alias("best"))
+def _site_lists(sites: DataFrame, width: float, most: int) -> DataFrame:
+    """``cx, cy, near``: the sites in and around every cell near a site, or an empty list where there are more than ``most``."""
+    copies = _site_copies(sites, width)
+    crowded = copies.groupBy("cx", "cy").count().where(F.col("count") > most).select("cx", "cy")
+    few = copies.join(crowded, ["cx", "cy"], "left_anti").groupBy("cx", "cy").agg(
+        F.collect_list(F.struct("site_id", "s_lat", "s_long")).alias("near"))
+    return few.unionByName(crowded.withColumn("near", F.array().cast(few.schema["near"].dataType)))
+
+
+def _level(points: DataFrame, lists: DataFrame, width: float) -> DataFrame:
+    """Every point with the best site of its cell's list; ``settled`` if no other is nearer, ``crowded`` if the list is left out."""
+    cells = points.select("*", F.floor(F.col("lat") / width).alias("cx"), F.floor(F.col("long") / width).alias("cy"))
+    distance = lambda s: planar_distance(F.col("lat"), F.col("long"), s["s_lat"], s["s_long"])
+    best = F.array_min(F.transform("near", lambda s: F.struct(distance(s).alias("distance"), s["site_id"].alias("site_id"))))
+    crowded = F.coalesce(F.size("near") == 0, F.lit(False))
+    found = cells.join(lists, ["cx", "cy"], "left_outer").select("id", "lat", "long", best.alias("best"), crowded.alias("crowded"))
     # A tenth of the width is left for rounding in the cell numbers.
-    settled = F.col("best").isNotNull() & (F.col("best.distance") < F.lit(0.9 * width))
-    return best.select("id", "lat", "long", "mult", F.col("best.site_id").alias("site_id"),
-                       F.col("best.distance").alias("distance"), settled.alias("settled"))
+    settled = F.coalesce(F.col("best.distance") < F.lit(0.9 * width), F.lit(False))
+    return found.select("id", "lat", "long", "best.site_id", "best.distance", settled.alias("settled"), "crowded")
 
 
 def _boxes(cells: DataFrame) -> DataFrame:
@@ -183,27 +212,23 @@ def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
     points = points.select("id", "lat", "long")
     unplaced = points.where(~placed).select("id", "lat", "long", F.lit(None).cast("string").alias("site_id"),
                                            F.lit(None).cast("double").alias("distance"))
-    width = cell_width(sites)
-    if width is None:
+    widths = cell_widths(sites)
+    if not widths:
         return points.select("id", "lat", "long", F.lit(None).cast("string").alias("site_id"),
                              F.lit(None).cast("double").alias("distance"))
-    # Merged point rows are spread evenly over a fixed number of tasks: each
-    # point expands into its candidate pairs after this, so a shuffle that is
-    # small in bytes must still not be coalesced into a few tasks.
-    shuffle_setting = spark.conf.get("spark.sql.shuffle.partitions")
-    shuffle_partitions = int(shuffle_setting) if shuffle_setting.isdigit() else 0
-    parallelism = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
-    pending = (
-        points.where(placed)
-        .groupBy("id", "lat", "long")
-        .agg(F.count(F.lit(1)).alias("mult"))
-        .repartition(parallelism)
-    )
-    near = materialize(_level(pending, sites, width), f"{work}/near")
-    settled = near.where("settled").drop("settled")
-    far = near.where("not settled").select("id", "lat", "long", "mult")
-    if not far.isEmpty():
-        settled = settled.unionByName(_nearest_far(far, sites, width, work))
-    expanded = settled.select("id", "lat", "long", "site_id", "distance",
-                              F.explode(F.array_repeat(F.lit(0), F.col("mult").cast("int"))).alias("_copy"))
-    return expanded.drop("_copy").unionByName(unplaced)
+    assigned, far = unplaced, []
+    pending = points.where(placed)
+    for k, width in enumerate(widths):
+        lists = _site_lists(sites, width, LONG_LIST if width > widths[-1] else 9 * DENSE_CELL)
+        level = materialize(_level(pending, materialize(lists, f"{work}/lists-{k}"), width), f"{work}/level-{k}")
+        assigned = assigned.unionByName(level.where("settled").select(*assigned.columns))
+        far.append(level.where("not settled and not crowded"))
+        pending = level.where("crowded").select("id", "lat", "long")
+    # Repeated rows are merged for the search and expanded again.
+    left = reduce(DataFrame.unionByName, [f.select("id", "lat", "long") for f in [*far, pending]])
+    merged = left.groupBy("id", "lat", "long").agg(F.count(F.lit(1)).alias("mult"))
+    if not left.isEmpty():
+        found = _nearest_far(merged, sites, widths[-1], work)
+        copies = F.explode(F.array_repeat(F.lit(0), F.col("mult").cast("int"))).alias("_copy")
+        assigned = assigned.unionByName(found.select(*assigned.columns, copies).drop("_copy"))
+    return assigned

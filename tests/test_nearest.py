@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+from tablewright.operators import nearest
 from tablewright.operators.nearest import assign_nearest, cell_width, facing_cells
 from tablewright.plans import geo
 from tablewright.workspace import fresh_dir
@@ -100,3 +101,15 @@ def test_cells_shrink_until_a_dense_cluster_is_split(spark):
     points = [(f"p{i}", 1 + rng.uniform(0, 1e-6), 1 + rng.uniform(0, 1e-6)) for i in range(200)] + [("q", 600.0, 700.0), ("r", -5.0, 1.0)]
     assert cell_width(spark.createDataFrame(sites, "site_id string, lat double, long double")) < 1e-6
     assert run(spark, points, sites) == brute(points, sites)
+
+
+def test_points_outside_dense_clusters_keep_one_row(spark, monkeypatch):
+    # Half of the sites are packed into a corner, where cells must be far narrower than elsewhere.
+    rng = random.Random(13)
+    sites = [(f"c{i:03d}", rng.uniform(0, 0.01), rng.uniform(0, 0.01)) for i in range(500)]
+    sites += [(f"s{i:03d}", rng.uniform(0, 100), rng.uniform(0, 100)) for i in range(500)]
+    points = [(f"p{i}", rng.uniform(0, 100), rng.uniform(0, 100)) for i in range(2000)]
+    searched = []
+    monkeypatch.setattr(nearest, "facing_cells", lambda p, *rest: searched.append(p.count()) or facing_cells(p, *rest))
+    assert run(spark, points, sites) == brute(points, sites)
+    assert sum(searched) < 0.2 * len(points)
