@@ -18,7 +18,7 @@ from tablewright.functions.text import text_lines
 from tablewright.operators import tfidf
 from tablewright.operators.ranking import top_k, top_k_per_group
 from tablewright.operators.spelling import near_terms
-from tablewright.operators.topics import main_directions, multiply
+from tablewright.operators.topics import BlockedMatrix, main_directions
 from tablewright.sources.files import read_file_bytes, write_files
 from tablewright.sources.tables import materialize, read_table, replace_table
 from tablewright.workspace import fresh_dir, shared_root
@@ -214,12 +214,16 @@ def place_on_topics(weights: DataFrame, docs: DataFrame, folder: str, n_topics:
     written as ``topic, term, weight`` to ``topics`` in the new ``folder``.
     Documents without weights have strength 0.
     """
-    weights = materialize(weights, f"{folder}/weights")
     store = lambda df: materialize(df, fresh_dir(df.sparkSession, "topic-rounds"))
-    directions, n = main_directions(weights, "path", "term", "weight", n_topics, store)
+    matrix = BlockedMatrix(weights, "path", "term", "weight", store)
+    try:
+        directions, n = main_directions(matrix, n_topics, store)
+        strengths = store(matrix.multiply(directions))
+    finally:
+        matrix.release()
     numbered = lambda df, key, name: df.select(key, F.posexplode("v").alias("at", name)).select(key, (F.col("at") + 1).alias("topic"), name)
     numbered(directions, "term", "weight").select("topic", "term", "weight").write.mode("errorifexists").parquet(f"{folder}/topics")
-    placed = docs.select("path").join(multiply(weights, "term", "weight", directions, "path", n), "path", "left")
+    placed = docs.select("path").join(strengths, "path", "left")
     nothing = F.array_repeat(F.lit(0.0), n)
     # Rounding makes documents with the same terms equal, whatever order their terms were added in.
     return numbered(placed.select("path", F.coalesce("v", nothing).alias("v")), "path", "strength").withColumn("strength", F.round("strength", tfidf.SCORE_DIGITS))

@@ -1,10 +1,14 @@
 """Main topics against the exact singular vectors of small corpora."""
 
+import random
+
 import numpy as np
 import pytest
 
+from tablewright.operators import topics
 from tablewright.plans import relevance
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import materialize, read_table
+from tablewright.workspace import fresh_dir
 
 
 def check_topics(spark, weights, docs, folder, n_topics=10):
@@ -50,3 +54,26 @@ def test_few_directions(spark, tmp_path, rows):
 def test_no_terms(spark, tmp_path):
     docs = spark.createDataFrame([("empty",)], "path string")
     check_topics(spark, spark.createDataFrame([], "path string, term string, weight double"), docs, f"{tmp_path}/topics")
+
+
+def test_rows_stay_in_their_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "BLOCK_ENTRIES", 50)
+    rng = random.Random(2)
+    rows = [(f"d{d}", f"t{t}", rng.random()) for d in range(40) for t in rng.sample(range(60), 10)]
+    weights = spark.createDataFrame(rows, "path string, term string, weight double")
+    check_topics(spark, weights, weights.select("path").distinct(), f"{tmp_path}/topics")
+
+    matrix = topics.BlockedMatrix(weights, "path", "term", "weight", lambda df: materialize(df, fresh_dir(spark, "blocks")))
+    assert matrix.rows.rdd.getNumPartitions() == 9
+    ones = spark.createDataFrame([(f"t{t}", [1.0]) for t in range(60)], "term string, v array<double>")
+    product = matrix.multiply_and_back(ones, 1)
+    # Only the vectors are sent to the blocks, not the rows once more.
+    plan = product._jdf.queryExecution().executedPlan().toString()
+    assert sum("hashpartitioning(block" in line and "ENSURE_REQUIREMENTS" in line for line in plan.splitlines()) == 1
+    sums, back = {}, {}
+    for d, t, w in rows:
+        sums[d] = sums.get(d, 0.0) + w
+    for d, t, w in rows:
+        back[t] = back.get(t, 0.0) + w * sums[d]
+    assert {r.term: r.v[0] for r in product.collect()} == pytest.approx(back)
+    matrix.release()
