@@ -5,9 +5,11 @@ near a site, the sites in it and in the eight cells around it are stored as one
 list.  Any other site is at least one cell width away, so the best of the list
 is the true nearest site whenever it is nearer than that.
 
-Points start with wide cells.  Where a list would be long they go on to cells
-a quarter as wide, so they meet few sites both in the open and in dense
-clusters.  The narrowest cells hold no more than ``DENSE_CELL`` sites each.
+Wide cells serve where sites are sparse.  Where a list would be long, cells
+half as wide take over, and so on, so points meet few sites both in the open
+and in dense clusters.  The narrowest cells hold no more than ``DENSE_CELL``
+sites each.  Long lists are known from a small table of crowded cells, so every
+point finds the width that applies to it first and then meets one list.
 
 The few points left lie far from all sites around them.  For them the occupied
 narrow cells are merged 4x4 into wider ones until a few remain.  From there the
@@ -16,11 +18,11 @@ considers, it keeps those whose nearest possible site is no farther than the
 farthest possible site of any other.  Only cells on the side facing the point
 remain, and only their sites are compared with it.
 
-Every level is an equi-join on the cell key (hot cells are split by AQE's
-skew handling).  Each level is stored as a Parquet table in a new folder under
-the session's shared work folder, so the next level does not recompute the
-earlier ones and a lost executor costs at most one level.  A point is one row
-all the way; only far points have a row per cell that they still consider.
+Every step is an equi-join on the cell key (hot cells are split by AQE's
+skew handling).  Its result is stored as a Parquet table in a new folder under
+the session's shared work folder, so later steps do not recompute the earlier
+ones.  All points are moved and stored once; only far points have a row per
+cell that they still consider.
 """
 
 from __future__ import annotations
@@ -65,7 +67,7 @@ def cell_width(sites: DataFrame) -> float | None:
 
 
 def cell_widths(sites: DataFrame) -> list[float]:
-    """Widths of the cells, each four times the next; none without sites.
+    """Widths of the cells, each twice the next; none without sites.
 
     The widest cells hold a few sites on average over the sites' bounding box.
     The narrowest hold no more than ``DENSE_CELL`` sites each, or are near the
@@ -87,7 +89,7 @@ def cell_widths(sites: DataFrame) -> list[float]:
         width /= 2.0 ** HALVINGS
     widths = [narrowest]
     while widths[0] < sparse:
-        widths.insert(0, 4.0 * widths[0])
+        widths.insert(0, 2.0 * widths[0])
     return widths
 
 
@@ -103,36 +105,59 @@ def _narrow_enough(sites: DataFrame, width: float, finest: float) -> float | Non
     return None
 
 
-def _site_copies(sites: DataFrame, width: float) -> DataFrame:
-    """Every site once in its own cell and once in each of the eight around it."""
+def _with_neighbours(cells: DataFrame) -> DataFrame:
+    """Every row of the cell ``bx, by`` once for that cell and once for each of the eight around it, as ``cx, cy``."""
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    cells = sites.select(
-        "site_id", F.col("lat").alias("s_lat"), F.col("long").alias("s_long"),
-        F.floor(F.col("lat") / width).alias("bx"), F.floor(F.col("long") / width).alias("by"),
-    )
     cells = cells.select("*", F.explode(offsets).alias("dx")).select("*", F.explode(offsets).alias("dy"))
-    return cells.select("site_id", "s_lat", "s_long", (F.col("bx") + F.col("dx")).alias("cx"), (F.col("by") + F.col("dy")).alias("cy"))
+    return cells.withColumns({"cx": F.col("bx") + F.col("dx"), "cy": F.col("by") + F.col("dy")}).drop("bx", "by", "dx", "dy")
 
 
-def _site_lists(sites: DataFrame, width: float, most: int) -> DataFrame:
-    """``cx, cy, near``: the sites in and around every cell near a site, or an empty list where there are more than ``most``."""
-    copies = _site_copies(sites, width)
-    crowded = copies.groupBy("cx", "cy").count().where(F.col("count") > most).select("cx", "cy")
-    few = copies.join(crowded, ["cx", "cy"], "left_anti").groupBy("cx", "cy").agg(
-        F.collect_list(F.struct("site_id", "s_lat", "s_long")).alias("near"))
-    return few.unionByName(crowded.withColumn("near", F.array().cast(few.schema["near"].dataType)))
+def _crowded_cells(sites: DataFrame, widths: list[float]) -> DataFrame:
+    """``level, cx, cy``: the cells of each width with too many sites in and around them for a list."""
+    levels = F.array(*[
+        F.struct(F.lit(k).alias("level"), F.lit(w).alias("w"), F.lit(LONG_LIST if w > widths[-1] else 9 * DENSE_CELL).alias("most"))
+        for k, w in enumerate(widths)
+    ])
+    inhabited = sites.select("lat", "long", F.inline(levels)).groupBy(
+        "level", "most", F.floor(F.col("lat") / F.col("w")).alias("bx"), F.floor(F.col("long") / F.col("w")).alias("by")).count()
+    around = _with_neighbours(inhabited).groupBy("level", "most", "cx", "cy").agg(F.sum("count").alias("n"))
+    return around.where("n > most").select("level", "cx", "cy")
 
 
-def _level(points: DataFrame, lists: DataFrame, width: float) -> DataFrame:
-    """Every point with the best site of its cell's list; ``settled`` if no other is nearer, ``crowded`` if the list is left out."""
-    cells = points.select("*", F.floor(F.col("lat") / width).alias("cx"), F.floor(F.col("long") / width).alias("cy"))
+def _site_lists(sites: DataFrame, widths: list[float], crowded: DataFrame) -> DataFrame:
+    """``level, cx, cy, near``: the sites in and around every cell that is not crowded itself but lies in a crowded one."""
+    copies = []
+    for k, width in enumerate(widths):
+        cells = _with_neighbours(sites.select(
+            F.lit(k).alias("level"), F.struct("site_id", F.col("lat").alias("s_lat"), F.col("long").alias("s_long")).alias("site"),
+            F.floor(F.col("lat") / width).alias("bx"), F.floor(F.col("long") / width).alias("by")))
+        if k:
+            outer = crowded.where(F.col("level") == k - 1).select(F.col("cx").alias("ox"), F.col("cy").alias("oy"))
+            cells = cells.join(outer, (F.shiftright("cx", 1) == F.col("ox")) & (F.shiftright("cy", 1) == F.col("oy")), "left_semi")
+        copies.append(cells)
+    few = reduce(DataFrame.unionByName, copies).join(crowded, ["level", "cx", "cy"], "left_anti")
+    return few.groupBy("level", "cx", "cy").agg(F.collect_list("site").alias("near"))
+
+
+def _best_of_lists(points: DataFrame, lists: DataFrame, crowded: DataFrame, widths: list[float]) -> DataFrame:
+    """Every point with the best site of its cell's list, and ``settled`` if no other can be nearer."""
+    # What surrounds a cell also surrounds the wider cells that it lies in, so the crowded ones come first.
+    level = F.lit(0)
+    for k, width in enumerate(widths):
+        marks = crowded.where(F.col("level") == k).select(F.col("cx").alias(f"x{k}"), F.col("cy").alias(f"y{k}"))
+        inside = (F.floor(F.col("lat") / width) == F.col(f"x{k}")) & (F.floor(F.col("long") / width) == F.col(f"y{k}"))
+        points = points.join(marks, inside, "left_outer")
+        level = level + F.col(f"x{k}").isNotNull().cast("int")
+    # No width is left where even the narrowest cell is crowded.
+    cells = points.select("id", "lat", "long", level.alias("level")).withColumn("w", F.get(F.array(*[F.lit(w) for w in widths]), "level"))
+    cells = cells.select("id", "lat", "long", "level", F.floor(F.col("lat") / F.col("w")).alias("cx"), F.floor(F.col("long") / F.col("w")).alias("cy"))
     distance = lambda s: planar_distance(F.col("lat"), F.col("long"), s["s_lat"], s["s_long"])
     best = F.array_min(F.transform("near", lambda s: F.struct(distance(s).alias("distance"), s["site_id"].alias("site_id"))))
-    crowded = F.coalesce(F.size("near") == 0, F.lit(False))
-    found = cells.join(lists, ["cx", "cy"], "left_outer").select("id", "lat", "long", best.alias("best"), crowded.alias("crowded"))
+    found = cells.join(lists, ["level", "cx", "cy"], "left_outer").select("id", "lat", "long", "level", best.alias("best"))
     # A tenth of the width is left for rounding in the cell numbers.
-    settled = F.coalesce(F.col("best.distance") < F.lit(0.9 * width), F.lit(False))
-    return found.select("id", "lat", "long", "best.site_id", "best.distance", settled.alias("settled"), "crowded")
+    reach = F.get(F.array(*[F.lit(0.9 * w) for w in widths]), "level")
+    settled = F.coalesce(F.col("best.distance") < reach, F.lit(False))
+    return found.select("id", "lat", "long", "best.site_id", "best.distance", settled.alias("settled"))
 
 
 def _boxes(cells: DataFrame) -> DataFrame:
@@ -216,16 +241,12 @@ def assign_nearest(points: DataFrame, sites: DataFrame) -> DataFrame:
     if not widths:
         return points.select("id", "lat", "long", F.lit(None).cast("string").alias("site_id"),
                              F.lit(None).cast("double").alias("distance"))
-    assigned, far = unplaced, []
-    pending = points.where(placed)
-    for k, width in enumerate(widths):
-        lists = _site_lists(sites, width, LONG_LIST if width > widths[-1] else 9 * DENSE_CELL)
-        level = materialize(_level(pending, materialize(lists, f"{work}/lists-{k}"), width), f"{work}/level-{k}")
-        assigned = assigned.unionByName(level.where("settled").select(*assigned.columns))
-        far.append(level.where("not settled and not crowded"))
-        pending = level.where("crowded").select("id", "lat", "long")
+    crowded = materialize(_crowded_cells(sites, widths), f"{work}/crowded")
+    lists = materialize(_site_lists(sites, widths, crowded), f"{work}/lists")
+    found = materialize(_best_of_lists(points.where(placed), lists, crowded, widths), f"{work}/found")
+    assigned = unplaced.unionByName(found.where("settled").select(*unplaced.columns))
     # Repeated rows are merged for the search and expanded again.
-    left = reduce(DataFrame.unionByName, [f.select("id", "lat", "long") for f in [*far, pending]])
+    left = found.where("not settled").select("id", "lat", "long")
     merged = left.groupBy("id", "lat", "long").agg(F.count(F.lit(1)).alias("mult"))
     if not left.isEmpty():
         found = _nearest_far(merged, sites, widths[-1], work)

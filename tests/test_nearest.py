@@ -7,6 +7,7 @@ from collections import Counter
 from tablewright.operators import nearest
 from tablewright.operators.nearest import assign_nearest, cell_width, facing_cells
 from tablewright.plans import geo
+from tablewright.sources.tables import materialize
 from tablewright.workspace import fresh_dir
 
 
@@ -113,3 +114,21 @@ def test_points_outside_dense_clusters_keep_one_row(spark, monkeypatch):
     monkeypatch.setattr(nearest, "facing_cells", lambda p, *rest: searched.append(p.count()) or facing_cells(p, *rest))
     assert run(spark, points, sites) == brute(points, sites)
     assert sum(searched) < 0.2 * len(points)
+
+
+def test_points_are_stored_once(spark, monkeypatch):
+    # All points lie among sites that are packed more and more densely.
+    rng = random.Random(17)
+    near = lambda: 10 ** rng.uniform(-3, 2)
+    sites = [(f"s{i:04d}", near(), near()) for i in range(3000)]
+    points = [(f"p{i}", near(), near()) for i in range(2000)]
+    stored = []
+
+    def counted(df, folder):
+        table = materialize(df, folder)
+        stored.append(table.count() if "id" in table.columns else 0)
+        return table
+
+    monkeypatch.setattr(nearest, "materialize", counted)
+    assert run(spark, points, sites) == brute(points, sites)
+    assert sum(stored) < 1.5 * len(points)
